@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,3 +53,14 @@ def null_columns(cols: list[str]) -> Column:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after counting it below ``max_rows``; otherwise leave the join to the planner."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def instant(value) -> Column:
+    """A timestamp literal from a datetime (naive means UTC), an ISO string, or a Column as is."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")

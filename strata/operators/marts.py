@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import month_start, null_columns
+from strata.functions.columns import instant, month_start, null_columns, utc_date
 
 FACT_COLUMNS = [
     "sale_id", "sale_date", "customer_id", "region_id", "customer_segment",
@@ -309,3 +309,62 @@ def product_pair_cooccurrence(fact: DataFrame, min_baskets: int = 20) -> DataFra
             (F.col("baskets") * n / (F.col("n_a") * F.col("n_b"))).alias("lift"),
         )
     )
+
+
+FACT_LAYOUT_SORT = ["sale_date", "region_id", "customer_segment"]
+
+
+def fact_sales_build(lines: DataFrame, regions: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
+    """Sales fact rows from warehouse lines, and the rows quarantined for a NULL required column.
+
+    One line per (transaction, SKU): the latest ingested, then the largest quantity and price.
+    Region comes from the country lookup (trimmed, upper-cased code); the segment is normalised.
+    Returns ``(fact, quarantined)``; quarantined rows carry ``failed``, the NULL column names.
+    """
+    pick = F.max_by(F.struct(*lines.columns), F.struct("ingested_at", "item_qty", "item_unit_price"))
+    latest = (
+        lines.where(F.col("item_sku").isNotNull())
+        .groupBy("transaction_id", "item_sku")
+        .agg(pick.alias("_l"))
+        .select("_l.*")
+    )
+    codes = regions.select(F.col("country_code").alias("_code"), F.col("region_id"))
+    # Country codes are unique two-letter values, so the lookup has at most 26 * 26 rows.
+    joined = latest.join(F.broadcast(codes), F.upper(F.trim(F.col("customer_country"))) == F.col("_code"), "left")
+    built = joined.select(
+        F.concat_ws(":", "transaction_id", "item_sku").alias("sale_id"),
+        utc_date("timestamp").alias("sale_date"),
+        "customer_id",
+        F.col("region_id").cast("long").alias("region_id"),
+        F.upper(F.trim(F.col("customer_segment"))).alias("customer_segment"),
+        F.col("item_sku").alias("product_sku"),
+        F.col("item_qty").alias("quantity"),
+        F.col("item_unit_price").alias("unit_price"),
+        (F.col("item_qty") * F.col("item_unit_price")).alias("total_amount"),
+        instant(run_ts).alias("created_at"),
+    )
+    checked = built.withColumn("failed", null_columns(FACT_REQUIRED))
+    fact = checked.where(F.size("failed") == 0).drop("failed")
+    quarantined = checked.where(F.size("failed") > 0)
+    return fact, quarantined
+
+
+def fact_layout(fact: DataFrame) -> DataFrame:
+    """Rows arranged for a ``sale_date``-partitioned write with files sorted by region and segment.
+
+    Range partitioning on the full sort key spreads a hot day over several tasks; each task's
+    rows are sorted so every file has tight region/segment statistics for skipping.
+    """
+    return fact.repartitionByRange(*FACT_LAYOUT_SORT).sortWithinPartitions(*FACT_LAYOUT_SORT)
+
+
+def enforce_not_null(fact: DataFrame) -> DataFrame:
+    """Fail the write if a declared NOT NULL column holds a NULL; fill created_at only when absent."""
+    if "created_at" not in fact.columns:
+        fact = fact.withColumn("created_at", F.current_timestamp())
+    guarded = [
+        F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL in NOT NULL column {c}"))).otherwise(F.col(c)).alias(c)
+        if c in FACT_REQUIRED else F.col(c)
+        for c in FACT_COLUMNS
+    ]
+    return fact.select(*guarded)

@@ -14,22 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import utc_date
+from strata.functions.columns import instant, utc_date
 from strata.schemas import DIM_COLUMNS, DIM_SCHEMA
 
 STAGED = ["customer_id", "segment", "country", "timestamp"]
 
 
-def _ts(run_ts) -> F.Column:
-    if isinstance(run_ts, F.Column):
-        return run_ts
-    if isinstance(run_ts, str):
-        run_ts = dt.datetime.fromisoformat(run_ts)
-    if run_ts.tzinfo is None:
-        run_ts = run_ts.replace(tzinfo=dt.timezone.utc)
-    return F.lit(run_ts).cast("timestamp")
-
-
 def reduce_staging(staging: DataFrame) -> DataFrame:
     """One staged row per non-NULL customer: greatest timestamp, then segment, then country."""
     latest = F.max_by(F.struct(*STAGED), F.struct("timestamp", "segment", "country"))
@@ -91,7 +81,7 @@ def load(dim: DataFrame, staging: DataFrame, run_ts, null_safe: bool = False) ->
     new or changed customer gets one new active version starting at ``run_ts``. All other rows
     are unchanged, so loading the same staging again changes nothing.
     """
-    ts = _ts(run_ts)
+    ts = instant(run_ts)
     staged = reduce_staging(staging)
     dim = dim.select(*DIM_COLUMNS)
     s = staged.select(

@@ -6,9 +6,14 @@ jobs do not run them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import marts
+from strata.schemas import FACT_SCHEMA
+from strata.session import new_output_dir
+from strata.sinks import tables
 from strata.sources.tables import read_table
 
 RANGE_START, RANGE_END = "2025-11-01", "2025-11-30"
@@ -246,3 +251,56 @@ SELECT p.sku_a, p.sku_b, p.baskets, p.baskets / n.n AS support,
        p.baskets * n.n / (ca.cnt * cb.cnt) AS lift
 FROM p, n, c ca, c cb WHERE ca.sku = p.sku_a AND cb.sku = p.sku_b
 """
+
+
+FACT_RUN_TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _build(spark: SparkSession, root: str):
+    return marts.fact_sales_build(
+        read_table(spark, root, "txn_lines"), read_table(spark, root, "country_regions"), FACT_RUN_TS
+    )
+
+
+def fact_sales_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the fact from warehouse lines: quarantine NULLs, write by sale_date sorted by region and segment."""
+    out = new_output_dir(spark, "fact_sales")
+    fact, quarantined = _build(spark, root)
+    tables.write_state(quarantined, f"{out}/quarantine")
+    tables.write_state(marts.fact_layout(marts.enforce_not_null(fact)), f"{out}/fact", partition_by=["sale_date"])
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{out}/fact").select(*marts.FACT_COLUMNS)
+
+
+FACT_SALES_BUILD_SQL = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id, item_sku
+               ORDER BY ingested_at DESC NULLS LAST, item_qty DESC NULLS LAST, item_unit_price DESC NULLS LAST) AS rn
+    FROM txn_lines WHERE item_sku IS NOT NULL) WHERE rn = 1),
+f AS (
+  SELECT l.transaction_id || ':' || l.item_sku AS sale_id, CAST(timezone('UTC', l."timestamp") AS DATE) AS sale_date,
+         l.customer_id, r.region_id, upper(trim(l.customer_segment)) AS customer_segment, l.item_sku AS product_sku,
+         l.item_qty AS quantity, l.item_unit_price AS unit_price, l.item_qty * l.item_unit_price AS total_amount,
+         TIMESTAMPTZ '2026-01-01 00:00:00+00' AS created_at
+  FROM l LEFT JOIN country_regions r ON r.country_code = upper(trim(l.customer_country)))
+SELECT * FROM f
+WHERE sale_date IS NOT NULL AND customer_id IS NOT NULL AND region_id IS NOT NULL AND customer_segment IS NOT NULL
+"""
+
+
+def fact_partition_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the fact from the lines and overwrite only the sale-date partitions the rebuild holds."""
+    out = new_output_dir(spark, "fact_reload")
+    fact, _ = _build(spark, root)
+    current = read_table(spark, root, "fact_lines")
+    tables.write_state(marts.fact_layout(current), f"{out}/fact", partition_by=["sale_date"])
+    tables.overwrite_partitions(marts.fact_layout(marts.enforce_not_null(fact)), f"{out}/fact", ["sale_date"])
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{out}/fact").select(*marts.FACT_COLUMNS)
+
+
+FACT_PARTITION_RELOAD_SQL = f"""
+WITH b AS ({FACT_SALES_BUILD_SQL})
+SELECT * FROM fact_lines WHERE sale_date IS NULL OR sale_date NOT IN (SELECT sale_date FROM b)
+UNION ALL
+SELECT * FROM b
+"""

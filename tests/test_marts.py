@@ -18,6 +18,8 @@ CASES = [
     (plans.fact_exact_duplicates, plans.FACT_EXACT_DUPLICATES_SQL),
     (plans.fact_not_null_violations, plans.FACT_NOT_NULL_VIOLATIONS_SQL),
     (plans.product_pair_cooccurrence, plans.PRODUCT_PAIR_COOCCURRENCE_SQL),
+    (plans.fact_sales_build, plans.FACT_SALES_BUILD_SQL),
+    (plans.fact_partition_reload, plans.FACT_PARTITION_RELOAD_SQL),
 ]
 
 
@@ -68,3 +70,31 @@ def test_approx_quantiles_rank_error(spark, sf001):
             hi = sum(1 for v in vals if v <= q)
             target = p * len(vals)
             assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
+
+
+@pytest.mark.parametrize("job,sql", CASES[-2:], ids=["fact_sales_build_odd", "fact_partition_reload_odd"])
+def test_fact_builds_on_odd_rows(spark, data_dir, job, sql):
+    root = f"{data_dir}/odd"
+    assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def test_fact_files_sorted_within_dates(spark, sf001):
+    from pyspark.sql import functions as F
+
+    fact = plans.fact_sales_build(spark, sf001)
+    files = fact.select(F.input_file_name().alias("f"), "region_id", "customer_segment").collect()
+    by_file = {}
+    for r in files:
+        by_file.setdefault(r.f, []).append((r.region_id, r.customer_segment))
+    assert all(rows == sorted(rows) for rows in by_file.values())
+
+
+def test_not_null_enforced_on_write(spark):
+    from pyspark.errors import PySparkException
+    from strata.operators import marts
+
+    bad = spark.createDataFrame([("s1", None, "c", 1, "SMB", "p", 1, 1.0, 1.0)],
+                                "sale_id string, sale_date date, customer_id string, region_id long, customer_segment string, "
+                                "product_sku string, quantity long, unit_price double, total_amount double")
+    with pytest.raises(PySparkException):
+        marts.enforce_not_null(bad).collect()
