@@ -70,7 +70,7 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
     """Transactions per (source app, number of distinct SKUs)."""
     per_txn = lines.groupBy("transaction_id").agg(
         F.count_distinct("item_sku").alias("lines"),
-        F.max_by("meta_source_app", F.struct("ingested_at", "item_sku")).alias("app"),
+        F.max_by("meta_source_app", F.struct("ingested_at", "item_sku", "meta_source_app")).alias("app"),
     )
     return per_txn.groupBy("app", "lines").agg(F.count(F.lit(1)).alias("transactions"))
 
@@ -91,7 +91,7 @@ def source_app_monthly_mix(lines: DataFrame) -> DataFrame:
 
 def customer_staging_build(lines: DataFrame) -> DataFrame:
     """Each customer's latest segment and country, taken from the latest line."""
-    order = F.struct("timestamp", "transaction_id", "ingested_at", "item_sku")
+    order = F.struct("timestamp", "transaction_id", "ingested_at", "item_sku", "customer_segment", "customer_country")
     latest = F.max_by(F.struct("customer_segment", "customer_country", "timestamp"), order)
     return (
         lines.where(F.col("customer_id").isNotNull())

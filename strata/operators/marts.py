@@ -321,7 +321,9 @@ def fact_sales_build(lines: DataFrame, regions: DataFrame, run_ts) -> tuple[Data
     Region comes from the country lookup (trimmed, upper-cased code); the segment is normalised.
     Returns ``(fact, quarantined)``; quarantined rows carry ``failed``, the NULL column names.
     """
-    pick = F.max_by(F.struct(*lines.columns), F.struct("ingested_at", "item_qty", "item_unit_price"))
+    # Later columns only make exact ties deterministic.
+    order = ["ingested_at", "item_qty", "item_unit_price", "timestamp", "customer_id", "customer_segment", "customer_country"]
+    pick = F.max_by(F.struct(*lines.columns), F.struct(*order))
     latest = (
         lines.where(F.col("item_sku").isNotNull())
         .groupBy("transaction_id", "item_sku")

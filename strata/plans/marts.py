@@ -275,7 +275,9 @@ FACT_SALES_BUILD_SQL = """
 WITH l AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY transaction_id, item_sku
-               ORDER BY ingested_at DESC NULLS LAST, item_qty DESC NULLS LAST, item_unit_price DESC NULLS LAST) AS rn
+               ORDER BY ingested_at DESC NULLS LAST, item_qty DESC NULLS LAST, item_unit_price DESC NULLS LAST,
+                        "timestamp" DESC NULLS LAST, customer_id DESC NULLS LAST, customer_segment DESC NULLS LAST,
+                        customer_country DESC NULLS LAST) AS rn
     FROM txn_lines WHERE item_sku IS NOT NULL) WHERE rn = 1),
 f AS (
   SELECT l.transaction_id || ':' || l.item_sku AS sale_id, CAST(timezone('UTC', l."timestamp") AS DATE) AS sale_date,

@@ -89,7 +89,7 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 BASKET_SIZE_DISTRIBUTION_SQL = """
 WITH t AS (
   SELECT transaction_id, count(DISTINCT item_sku) AS lines,
-         arg_max_null(meta_source_app, (ingested_at, coalesce(item_sku, ''))) AS app
+         arg_max_null(meta_source_app, (ingested_at, coalesce(item_sku, ''), coalesce(meta_source_app, ''))) AS app
   FROM txn_lines GROUP BY 1)
 SELECT app, lines, count(*) AS transactions FROM t GROUP BY 1, 2
 """
@@ -119,7 +119,8 @@ CUSTOMER_STAGING_BUILD_SQL = """
 SELECT customer_id, segment, country, "timestamp" FROM (
   SELECT customer_id, customer_segment AS segment, customer_country AS country, "timestamp",
          row_number() OVER (PARTITION BY customer_id ORDER BY "timestamp" DESC NULLS LAST, transaction_id DESC NULLS LAST,
-                            ingested_at DESC NULLS LAST, item_sku DESC NULLS LAST) AS rn
+                            ingested_at DESC NULLS LAST, item_sku DESC NULLS LAST,
+                            customer_segment DESC NULLS LAST, customer_country DESC NULLS LAST) AS rn
   FROM txn_lines WHERE customer_id IS NOT NULL)
 WHERE rn = 1
 """
@@ -181,7 +182,8 @@ def line_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 _STAGING_RANK = """row_number() OVER (PARTITION BY transaction_id, item_sku
-                     ORDER BY batch_id DESC, page_no DESC, record_pos DESC, item_pos DESC, ingested_at DESC)"""
+                     ORDER BY batch_id DESC, page_no DESC, record_pos DESC, item_pos DESC, ingested_at DESC,
+                              item_qty DESC NULLS LAST, item_unit_price DESC NULLS LAST)"""
 
 LINE_DEDUP_LATEST_SQL = f"""
 SELECT transaction_id, item_sku, batch_id, page_no, record_pos, item_pos, item_qty, ingested_at,
