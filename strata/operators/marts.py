@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import instant, month_start, null_columns, utc_date
+from strata.session import cut_lineage
 
 FACT_COLUMNS = [
     "sale_id", "sale_date", "customer_id", "region_id", "customer_segment",
@@ -159,7 +160,7 @@ def min_rank(df: DataFrame, value: str, out: str, descending: bool = False) -> D
     order = F.col("_v").desc_nulls_first() if descending else F.col("_v").asc_nulls_first()
     counts = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ranged = counts.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id()).transform(cut_lineage)
     totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_tot"))
     # One row per range partition: a global window over this table is tiny.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -178,7 +179,7 @@ def customer_rfm_scores(fact: DataFrame, as_of="2026-01-01") -> DataFrame:
         F.datediff(_as_date(as_of), F.col("last_sale")).cast("int").alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("revenue").alias("monetary"),
-    ).checkpoint()
+    ).transform(cut_lineage)
     n = clv.count()
     scored = min_rank(clv, "recency_days", "_r", descending=True)
     scored = min_rank(scored, "frequency", "_f")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from strata.session import cut_lineage
 
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 SHINGLE = 5
@@ -48,7 +49,7 @@ def near_duplicate_pairs(current: DataFrame, threshold: float = 0.8) -> DataFram
     sets = shingle_sets(current)
     groups = sets.groupBy(F.xxhash64(F.col("shingles")).alias("gid"), "shingles").agg(
         F.collect_list("doc_uri").alias("uris")
-    ).checkpoint()
+    ).transform(cut_lineage)
     sig = groups.select("gid", _signature(BANDS * ROWS).alias("_sig"))
     bands = sig.select(
         "gid",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.vectors import cosine_distance, searchable, unit
 from strata.operators.search import exact_topk
+from strata.session import cut_lineage
 
 EXPECTED_DIM = 64
 
@@ -55,7 +56,7 @@ def neighbor_entries(chunks: DataFrame) -> DataFrame:
 
 def chunk_neighbors(chunks: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest other entries of every entry, ranked by (distance, chunk_id, source_uri)."""
-    entries = neighbor_entries(chunks).checkpoint()
+    entries = neighbor_entries(chunks).transform(cut_lineage)
     corpus = entries.select(
         F.col("chunk_id").alias("neighbor_chunk_id"),
         F.col("source_uri").alias("neighbor_source_uri"),
@@ -111,10 +112,10 @@ def kmeans(vectors: DataFrame, k: int, vec_col: str = "_u", seed: int = 7, max_r
     while len(cents) < k:
         cents.append(cents[0])
     base = vectors.withColumnRenamed(vec_col, "_u") if vec_col != "_u" else vectors
-    assigned = base.withColumn("cluster", _nearest(F.col("_u"), cents)).checkpoint()
+    assigned = base.withColumn("cluster", _nearest(F.col("_u"), cents)).transform(cut_lineage)
     for _ in range(max_refine):
         cents = _means(assigned, k, dim, cents)
-        moved = base.withColumn("cluster", _nearest(F.col("_u"), cents)).checkpoint()
+        moved = base.withColumn("cluster", _nearest(F.col("_u"), cents)).transform(cut_lineage)
         old = assigned.select("_row", F.col("cluster").alias("_old"))
         changed = moved.join(old, "_row").where(F.col("cluster") != F.col("_old")).count()
         assigned = moved
@@ -128,7 +129,7 @@ def kmeans_clusters(chunks: DataFrame, k: int = 40, dim: int = EXPECTED_DIM) ->
     rows = chunks.where(searchable("embedding") & (F.size("embedding") == dim)).select(
         "chunk_id", "source_uri", "chunk_index", unit("embedding").alias("_u"),
         F.monotonically_increasing_id().alias("_row"),
-    ).checkpoint()
+    ).transform(cut_lineage)
     assigned, _ = kmeans(rows, k)
     return assigned.select("chunk_id", "source_uri", "chunk_index", "cluster")
 
@@ -143,7 +144,7 @@ def ivf_search(questions: DataFrame, chunks: DataFrame, k: int = 10, nlist: int
     cand = chunks.where(searchable("embedding")).select(
         "chunk_id", "content", "embedding", F.size("embedding").alias("_dim"),
         unit("embedding").alias("_u"), F.monotonically_increasing_id().alias("_row"),
-    ).checkpoint()
+    ).transform(cut_lineage)
     qs = questions.where(searchable("embedding")).select(
         "question_id", F.col("embedding").alias("_qe"), F.size("embedding").alias("_dim"), unit("embedding").alias("_qu")
     )

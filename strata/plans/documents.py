@@ -12,7 +12,7 @@ from strata.functions.encoder import HashingEncoder
 from strata.operators import documents as docs
 from strata.operators import near_duplicates
 from strata.schemas import CHUNK_TABLE_SCHEMA, VECTOR_LOAD_SCHEMA
-from strata.session import new_output_dir
+from strata.session import cut_lineage, new_output_dir
 from strata.sinks import jsonl, tables
 from strata.sources import documents as source
 from strata.sources.tables import read_table
@@ -67,7 +67,7 @@ def chunk_embedding(spark: SparkSession, root: str) -> DataFrame:
 def chunk_jsonl_export(spark: SparkSession, root: str) -> DataFrame:
     """Export one JSON Lines object per document (twice: the rerun replaces), then read all back."""
     out = new_output_dir(spark, "embeddings_export")
-    flat = docs.flat_records(_embedded(spark, root)).checkpoint()
+    flat = docs.flat_records(_embedded(spark, root)).transform(cut_lineage)
     jsonl.export_per_document(flat, out)
     jsonl.export_per_document(flat, out)
     return jsonl.read_export(spark, out)
@@ -90,7 +90,7 @@ def document_indexing(spark: SparkSession, root: str) -> DataFrame:
     out = new_output_dir(spark, "document_indexing")
     current, rejected = source.document_scan(read_table(spark, root, "support_docs"))
     tables.write_state(rejected, f"{out}/rejected_uris")
-    embedded = docs.embed_records(docs.chunk_records(current), HashingEncoder).checkpoint()
+    embedded = docs.embed_records(docs.chunk_records(current), HashingEncoder).transform(cut_lineage)
     flat = docs.flat_records(embedded)
     jsonl.export_per_document(flat, f"{out}/export")
     rows, bad = docs.vector_load_rows(embedded)

@@ -54,3 +54,13 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A path no earlier run used, under the shared work folder, for one job's outputs."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared work folder and return it.
+
+    Used where a plan must not be recomputed (frozen range partitions, row ids, landed API pages)
+    or where lineage would otherwise grow with each iteration. Survives executor loss.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.transactions import page_stop_reason
+from strata.session import cut_lineage
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -109,7 +110,7 @@ def fetch_run(spark: SparkSession, base_url: str, run_id: str, transport_factory
     ``land`` writes a wave and returns it read back (default: a reliable checkpoint), so the
     stop-page check and any later parsing read the landed copy instead of calling the API again.
     """
-    land = land or (lambda df: df.checkpoint())
+    land = land or cut_lineage
     waves = []
     page = first_page
     while max_waves is None or len(waves) < max_waves:
