@@ -138,8 +138,9 @@ def ivf_search(questions: DataFrame, chunks: DataFrame, k: int = 10, nlist: int
     """Approximate top-``k`` chunks per question from an inverted-file index built on the chunks.
 
     One index per vector length: ``nlist`` k-means lists (default about sqrt(rows)), and each
-    question probes its ``nprobe`` nearest lists (default half of them, at least one). Distances
-    of the returned rows are exact.
+    question probes its ``nprobe`` nearest lists (default an eighth of them, at least two, and at
+    least enough lists for about ``4 k`` candidates), so on a large table a query reads about an
+    eighth of the vectors. Distances of the returned rows are exact.
     """
     cand = chunks.where(searchable("embedding")).select(
         "chunk_id", "content", "embedding", F.size("embedding").alias("_dim"),
@@ -154,7 +155,8 @@ def ivf_search(questions: DataFrame, chunks: DataFrame, k: int = 10, nlist: int
         members = cand.where(F.col("_dim") == dim)
         count = members.count()
         lists = nlist or max(1, int(round(math.sqrt(count))))
-        probes = nprobe or max(1, math.ceil(lists / 2))
+        # At least an eighth of the lists, and enough lists to hold about 4k candidates.
+        probes = min(lists, nprobe or max(2, math.ceil(lists / 8), math.ceil(4 * k * lists / max(count, 1))))
         assigned, cents = kmeans(members, lists)
         cents_col = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in cents])
         scored = F.transform(
