@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import ship_library
+
 TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 DEFAULT_BATCH = 250
 
@@ -85,6 +87,7 @@ def embed(
     all rows. Rows of one Arrow batch are grouped by task type, and each group is sent in slices
     of at most ``batch_size`` texts.
     """
+    ship_library(df.sparkSession)
     schema = T.StructType([*df.schema.fields, T.StructField(out_col, T.ArrayType(T.DoubleType()))])
 
     def run(batches):

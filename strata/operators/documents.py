@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.chunker import raw_chunks_udf
 from strata.functions.encoder import HashingEncoder, embed
 from strata.schemas import CHUNK_METADATA, CHUNK_TABLE_SCHEMA, VECTOR_LOAD_SCHEMA
+from strata.session import ship_library
 from strata.sources.documents import basename
 
 MAX_CHARS, OVERLAP = 800, 100
@@ -24,6 +25,7 @@ def chunk_lists(current: DataFrame, max_chars: int = MAX_CHARS, overlap: int = O
     Documents are spread by URI hash first, so long documents are not bunched in one task by the
     order of the input.
     """
+    ship_library(current.sparkSession)
     spread = current.repartition("doc_uri")
     raw = spread.withColumn("_raw", raw_chunks_udf(max_chars)(F.col("body")))
     if overlap > 0:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import instant, utc_date
 from strata.schemas import DIM_COLUMNS, DIM_SCHEMA
+from strata.session import ship_library
 
 STAGED = ["customer_id", "segment", "country", "timestamp"]
 
@@ -242,6 +243,7 @@ def replay(dim: DataFrame, staging: DataFrame, null_safe: bool = False) -> DataF
     most one row per calendar day plus its own versions; the days are then applied in order per
     customer in one co-grouped pass instead of one Spark job per day.
     """
+    ship_library(dim.sparkSession)
     day = utc_date("timestamp")
     latest = F.max_by(F.struct("segment", "country"), F.struct("timestamp", "segment", "country"))
     days = (

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.vectors import searchable
+from strata.session import ship_library
 
 DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
 # Distances are ranked after rounding to this many decimals so that bit-level noise between
@@ -89,6 +90,7 @@ def exact_topk(
     Returns ``query_cols + corpus_cols + [distance, rank]``.
     """
     spark = queries.sparkSession
+    ship_library(spark)
     qsel = [*query_cols, F.col(query_vec).alias("_qv")]
     if self_key:
         qsel.append(F.col(self_key[0]).alias("_self"))

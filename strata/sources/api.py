@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.transactions import page_stop_reason
-from strata.session import cut_lineage
+from strata.session import cut_lineage, ship_library
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -111,6 +111,7 @@ def fetch_run(spark: SparkSession, base_url: str, run_id: str, transport_factory
     stop-page check and any later parsing read the landed copy instead of calling the API again.
     """
     land = land or cut_lineage
+    ship_library(spark)
     waves = []
     page = first_page
     while max_waves is None or len(waves) < max_waves:
