@@ -10,8 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.schemas import CHUNK_TABLE_SCHEMA
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -71,3 +74,10 @@ class StagingCopy:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(hpath):
             fs.delete(hpath, True)
+
+
+def write_chunk_table(chunks: DataFrame, path: str) -> str:
+    """Create the six-column search table at a new ``path``; fails on a NULL chunk_id or doc_id."""
+    missing = F.col("chunk_id").isNull() | F.col("doc_id").isNull()
+    guard = F.coalesce(F.when(missing, F.raise_error(F.lit("chunk_id and doc_id are required"))), F.lit(True))
+    return write_state(chunks.select(*CHUNK_TABLE_SCHEMA.fieldNames()).to(CHUNK_TABLE_SCHEMA).where(guard), path)
