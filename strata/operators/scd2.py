@@ -75,12 +75,14 @@ def surrogate_key(customer_id: F.Column, run_ts: F.Column) -> F.Column:
     return F.concat(F.lit("sk-"), F.sha2(F.concat_ws("|", customer_id, F.date_format(run_ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")), 256).substr(1, 32))
 
 
-def load(dim: DataFrame, staging: DataFrame, run_ts, null_safe: bool = False) -> DataFrame:
+def load(dim: DataFrame, staging: DataFrame, run_ts, null_safe: bool = False, random_keys: bool = False) -> DataFrame:
     """The full next dimension after one type-2 load of ``staging`` at ``run_ts``.
 
     Active rows that differ from their customer's staged values are closed at ``run_ts``; every
     new or changed customer gets one new active version starting at ``run_ts``. All other rows
-    are unchanged, so loading the same staging again changes nothing.
+    are unchanged, so loading the same staging again changes nothing. ``random_keys=True`` draws
+    new surrogate keys with ``uuid()`` instead of hashing ``(customer_id, run_ts)``; write such a
+    snapshot once, since a recomputation draws other keys.
     """
     ts = instant(run_ts)
     staged = reduce_staging(staging)
@@ -103,7 +105,7 @@ def load(dim: DataFrame, staging: DataFrame, run_ts, null_safe: bool = False) ->
         F.when(F.col("_close"), ts).otherwise(F.col("end_date")).alias("end_date"),
     )
     inserts = new_or_changed(staged, dim, null_safe).select(
-        surrogate_key(F.col("customer_id"), ts).alias("customer_sk"),
+        (F.expr("uuid()") if random_keys else surrogate_key(F.col("customer_id"), ts)).alias("customer_sk"),
         "customer_id", "segment", "country",
         F.lit(True).alias("is_active"), ts.alias("start_date"), F.lit(None).cast("timestamp").alias("end_date"),
     )
