@@ -27,7 +27,30 @@ DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
 RANK_DECIMALS = 11
 
 
-def _topk_kernel(blocks_bc, k: int, corpus_cols: list[str], tie_cols: list[str], self_key: bool):
+# Upper bound on distance-matrix cells (rows x queries) computed at once inside a task.
+MAX_CELLS = 4_000_000
+
+
+def _best_of(pdf: pd.DataFrame, rows: np.ndarray, cmat: np.ndarray, qkeys, qmat, qself, k: int,
+             corpus_cols: list[str], cself) -> pd.DataFrame | None:
+    """Candidates for one slice of queries: the k best rows per query, ties at the cut included."""
+    dist = 1.0 - cmat @ qmat.T
+    rkey = np.round(dist, RANK_DECIMALS)
+    if cself is not None:
+        rkey = np.where(cself[:, None] != qself[None, :], rkey, np.inf)
+    kk = min(k, rows.size)
+    cut = np.partition(rkey, kk - 1, axis=0)[kk - 1]
+    ri, qi = np.nonzero((rkey <= cut[None, :]) & np.isfinite(rkey))
+    if ri.size == 0:
+        return None
+    part = pdf.iloc[rows[ri]][corpus_cols].reset_index(drop=True)
+    part["_q"] = qkeys[qi]
+    part["distance"] = dist[ri, qi]
+    part["_rkey"] = rkey[ri, qi]
+    return part
+
+
+def _topk_kernel(blocks_bc, k: int, corpus_cols: list[str], tie_cols: list[str], self_key: bool, max_cells: int):
     def run(batches):
         block = blocks_bc.value
         best: pd.DataFrame | None = None
@@ -42,24 +65,14 @@ def _topk_kernel(blocks_bc, k: int, corpus_cols: list[str], tie_cols: list[str],
                     continue
                 cmat = np.stack(pdf["_cv"].to_numpy()[rows]).astype(np.float64)
                 cmat /= np.linalg.norm(cmat, axis=1, keepdims=True)
-                dist = 1.0 - cmat @ qmat.T
-                rkey = np.round(dist, RANK_DECIMALS)
-                mask = np.ones_like(rkey, dtype=bool)
-                if self_key:
-                    cself = pdf["_self"].to_numpy()[rows]
-                    mask = cself[:, None] != qself[None, :]
-                    rkey = np.where(mask, rkey, np.inf)
-                kk = min(k, rows.size)
-                cut = np.partition(rkey, kk - 1, axis=0)[kk - 1]
-                mask &= rkey <= cut[None, :]
-                ri, qi = np.nonzero(mask)
-                if ri.size == 0:
-                    continue
-                part = pdf.iloc[rows[ri]][corpus_cols].reset_index(drop=True)
-                part["_q"] = qkeys[qi]
-                part["distance"] = dist[ri, qi]
-                part["_rkey"] = rkey[ri, qi]
-                found.append(part)
+                cself = pdf["_self"].to_numpy()[rows] if self_key else None
+                step = max(1, max_cells // rows.size)
+                for start in range(0, len(qkeys), step):
+                    sl = slice(start, start + step)
+                    part = _best_of(pdf, rows, cmat, qkeys[sl], qmat[sl], qself[sl] if self_key else None,
+                                    k, corpus_cols, cself)
+                    if part is not None:
+                        found.append(part)
             if not found:
                 continue
             merged = pd.concat(found if best is None else [best, *found], ignore_index=True)
@@ -81,12 +94,14 @@ def exact_topk(
     corpus_vec: str = "embedding",
     self_key: tuple[str, str] | None = None,
     max_block_bytes: int = DEFAULT_BLOCK_BYTES,
+    max_cells: int = MAX_CELLS,
 ) -> DataFrame:
     """The ``k`` corpus rows nearest to each query by cosine distance.
 
     Only searchable vectors take part, and a query is compared with corpus vectors of its own
     length. Rows are ranked by ``(distance, *tie_cols)``. ``self_key`` names one column on each
     side; a pair with equal values there is skipped (a vector is not its own neighbour).
+    Inside a task at most ``max_cells`` distances are held at once (queries are taken in slices).
     Returns ``query_cols + corpus_cols + [distance, rank]``.
     """
     spark = queries.sparkSession
@@ -143,7 +158,7 @@ def exact_topk(
         dims = sorted(block)
         bc = sc.broadcast(block)
         cand = c.where(F.size("_cv").isin(dims)).mapInPandas(
-            _topk_kernel(bc, k, corpus_cols, tie_cols, bool(self_key)), kernel_schema
+            _topk_kernel(bc, k, corpus_cols, tie_cols, bool(self_key), max_cells), kernel_schema
         )
         keys = qb.select("_q", *query_cols)
         pieces.append(cand.join(F.broadcast(keys), "_q"))
