@@ -1,6 +1,6 @@
 """Paged HTTP API as a distributed source: pages fetched on executors in waves, landed before parsing.
 
-The reference behaviour of one page request is kept: a per-request timeout, five attempts with
+One page request uses a per-request timeout, five attempts with
 exponential waits bounded to [2 s, 30 s], ``Retry-After`` honoured on 429/503, and the last error
 raised when every attempt fails. Requests for one wave of page numbers are spread over tasks
 (``mapInPandas``); every attempt becomes one landed row, so parsing never calls the API again.

@@ -5,7 +5,6 @@ import itertools
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from strata.functions import chunker
 from strata.functions.encoder import EncoderReplyError, HashingEncoder, _encode_batches, embed
