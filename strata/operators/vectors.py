@@ -101,35 +101,33 @@ def _means(assigned: DataFrame, k: int, dim: int, previous: list[list[float]]) -
 def kmeans(vectors: DataFrame, k: int, vec_col: str = "_u", seed: int = 7, max_refine: int = 100):
     """``(assigned, centroids)``: rows of ``vectors`` with ``cluster``, at a Lloyd fixed point.
 
-    ``vectors`` carries a stable row id ``_row`` (fixed by a checkpoint) used to compare rounds.
+    Each refinement step is two aggregation passes over the (materialised) input and no join:
+    the member means under the current centroids, then the number of rows whose nearest
+    centroid would change. It stops when none would.
     """
-    dim = vectors.select(F.size(vec_col).alias("d")).first()["d"]
-    n = vectors.count()
+    base = cut_lineage(vectors.withColumnRenamed(vec_col, "_u") if vec_col != "_u" else vectors)
+    dim = base.select(F.size("_u").alias("d")).first()["d"]
+    n = base.count()
     k = max(1, min(k, n))
-    feats = vectors.select(array_to_vector(vec_col).alias("features"))
+    feats = base.select(array_to_vector("_u").alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, initMode="k-means||").fit(feats)
     cents = [list(map(float, c)) for c in model.clusterCenters()]
     while len(cents) < k:
         cents.append(cents[0])
-    base = vectors.withColumnRenamed(vec_col, "_u") if vec_col != "_u" else vectors
-    assigned = base.withColumn("cluster", _nearest(F.col("_u"), cents)).transform(cut_lineage)
     for _ in range(max_refine):
-        cents = _means(assigned, k, dim, cents)
-        moved = base.withColumn("cluster", _nearest(F.col("_u"), cents)).transform(cut_lineage)
-        old = assigned.select("_row", F.col("cluster").alias("_old"))
-        changed = moved.join(old, "_row").where(F.col("cluster") != F.col("_old")).count()
-        assigned = moved
+        moved = _means(base.withColumn("cluster", _nearest(F.col("_u"), cents)), k, dim, cents)
+        changed = base.where(_nearest(F.col("_u"), cents) != _nearest(F.col("_u"), moved)).count()
+        cents = moved
         if changed == 0:
             break
-    return assigned, cents
+    return base.withColumn("cluster", _nearest(F.col("_u"), cents)), cents
 
 
 def kmeans_clusters(chunks: DataFrame, k: int = 40, dim: int = EXPECTED_DIM) -> DataFrame:
     """Each valid ``dim``-value embedding row with its topic cluster (k-means on unit vectors)."""
     rows = chunks.where(searchable("embedding") & (F.size("embedding") == dim)).select(
         "chunk_id", "source_uri", "chunk_index", unit("embedding").alias("_u"),
-        F.monotonically_increasing_id().alias("_row"),
-    ).transform(cut_lineage)
+    )
     assigned, _ = kmeans(rows, k)
     return assigned.select("chunk_id", "source_uri", "chunk_index", "cluster")
 
@@ -143,8 +141,7 @@ def ivf_search(questions: DataFrame, chunks: DataFrame, k: int = 10, nlist: int
     eighth of the vectors. Distances of the returned rows are exact.
     """
     cand = chunks.where(searchable("embedding")).select(
-        "chunk_id", "content", "embedding", F.size("embedding").alias("_dim"),
-        unit("embedding").alias("_u"), F.monotonically_increasing_id().alias("_row"),
+        "chunk_id", "content", "embedding", F.size("embedding").alias("_dim"), unit("embedding").alias("_u"),
     ).transform(cut_lineage)
     qs = questions.where(searchable("embedding")).select(
         "question_id", F.col("embedding").alias("_qe"), F.size("embedding").alias("_dim"), unit("embedding").alias("_qu")
