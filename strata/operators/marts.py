@@ -315,12 +315,14 @@ def product_pair_cooccurrence(fact: DataFrame, min_baskets: int = 20) -> DataFra
 FACT_LAYOUT_SORT = ["sale_date", "region_id", "customer_segment"]
 
 
-def fact_sales_build(lines: DataFrame, regions: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
+def fact_sales_build(lines: DataFrame, regions: DataFrame, run_ts, freeze: bool = False) -> tuple[DataFrame, DataFrame]:
     """Sales fact rows from warehouse lines, and the rows quarantined for a NULL required column.
 
     One line per (transaction, SKU): the latest ingested, then the largest quantity and price.
     Region comes from the country lookup (trimmed, upper-cased code); the segment is normalised.
     Returns ``(fact, quarantined)``; quarantined rows carry ``failed``, the NULL column names.
+    ``freeze=True`` materialises the checked rows once, so writing both outputs (and the range
+    sampling of a sorted layout) does not recompute the build.
     """
     # Later columns only make exact ties deterministic.
     order = ["ingested_at", "item_qty", "item_unit_price", "timestamp", "customer_id", "customer_segment", "customer_country"]
@@ -347,6 +349,8 @@ def fact_sales_build(lines: DataFrame, regions: DataFrame, run_ts) -> tuple[Data
         instant(run_ts).alias("created_at"),
     )
     checked = built.withColumn("failed", null_columns(FACT_REQUIRED))
+    if freeze:
+        checked = cut_lineage(checked)
     fact = checked.where(F.size("failed") == 0).drop("failed")
     quarantined = checked.where(F.size("failed") > 0)
     return fact, quarantined

@@ -258,7 +258,7 @@ FACT_RUN_TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 def _build(spark: SparkSession, root: str):
     return marts.fact_sales_build(
-        read_table(spark, root, "txn_lines"), read_table(spark, root, "country_regions"), FACT_RUN_TS
+        read_table(spark, root, "txn_lines"), read_table(spark, root, "country_regions"), FACT_RUN_TS, freeze=True
     )
 
 
