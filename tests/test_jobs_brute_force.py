@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 
 from strata.functions import chunker
 from strata.functions.encoder import HashingEncoder
@@ -109,3 +110,119 @@ def test_chunk_table_refresh_brute_force(spark, sf001):
         for i, text in enumerate(chunker.with_overlap(chunker.raw_chunks(d.body, 800), 100)):
             want.append((f"{d.basename}_chunk_{i}", d.basename, uri, i, text))
     assert got == sorted((tuple(canon(v) for v in w) for w in want), key=repr)
+
+
+def _stop_reason(body):
+    import json
+
+    try:
+        v = json.loads(body) if body is not None else None
+    except ValueError:
+        return "unreadable"
+    if not isinstance(v, dict):
+        return "unreadable"
+    if v.get("status") != "success":
+        return "error_status"
+    data = v.get("data")
+    if data is None:
+        return "empty"
+    if not isinstance(data, list):
+        return "unreadable"
+    return "empty" if not data else None
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_run_report_brute_force(spark, data_dir, where):
+    import json
+
+    root = f"{data_dir}/{where}"
+    got = {r.run_id: r for r in ingest.ingest_run_report(spark, root).collect()}
+    pages = spark.read.parquet(f"{root}/api_pages.parquet").collect()
+    runs = {}
+    for p in pages:
+        runs.setdefault(p.run_id, []).append(p)
+    assert set(got) == set(runs)
+    for run, rows in runs.items():
+        latest = {}
+        for p in sorted((p for p in rows if p.http_status == 200), key=lambda p: (p.fetched_at, p.page_id)):
+            latest[p.page_no] = p
+        read, records, stop = 0, 0, (None, None)
+        for page_no in sorted(latest):
+            reason = _stop_reason(latest[page_no].body)
+            if reason:
+                stop = (page_no, reason)
+                break
+            read += 1
+            records += len(json.loads(latest[page_no].body)["data"])
+        r = got[run]
+        assert (r.pages_read, r.stop_page_no, r.stop_reason, r.records) == (read, *stop, records)
+        assert r.attempts_failed == sum(1 for p in rows if p.http_status != 200)
+
+
+def _py_ts(text):
+    import re
+
+    if not isinstance(text, str):
+        return None
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})", text):
+        try:
+            return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+        except ValueError:
+            return None
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", text):
+        try:
+            return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+        except ValueError:
+            return None
+    return None
+
+
+def _py_reason(rec):
+    import re
+
+    def number(v):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+    if not isinstance(rec, dict):
+        return "not_object"
+    if "customer" in rec and rec["customer"] is None:
+        return "null_customer"
+    if "metadata" in rec and rec["metadata"] is None:
+        return "null_metadata"
+    if rec.get("timestamp") is not None and _py_ts(rec["timestamp"]) is None:
+        return "bad_timestamp"
+    items = rec.get("items")
+    if items is not None and not isinstance(items, list):
+        return "bad_item"
+    for it in items or []:
+        if not isinstance(it, dict):
+            return "bad_item"
+        q, p = it.get("qty"), it.get("unit_price")
+        if q is not None and not number(q) and not (isinstance(q, str) and re.fullmatch(r"\s*[+-]?\d+\s*", q)):
+            return "bad_item"
+        if p is not None and not number(p) and not (
+            isinstance(p, str) and re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", p)
+        ):
+            return "bad_item"
+    return None
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_reject_reasons_brute_force(spark, data_dir, where):
+    import json
+
+    root = f"{data_dir}/{where}"
+    pages = spark.read.parquet(f"{root}/api_pages.parquet")
+    recs = tx.page_envelope_unwrap(pages).collect()
+    got = {(r.page_id, r.record_pos): r.reason for r in tx.transaction_rejects(tx.records(pages)).collect()}
+    want = {}
+    for r in recs:
+        reason = _py_reason(json.loads(r.record_json))
+        if reason:
+            want[(r.page_id, r.record_pos)] = reason
+    assert got == want
+    lines = tx.flatten(tx.records(pages), ingest.RUN_TS).collect()
+    for line in lines:
+        if line.timestamp is not None:
+            rec = json.loads(next(x.record_json for x in recs if (x.page_id, x.record_pos) == (line.page_id, line.record_pos)))
+            assert _py_ts(rec["timestamp"]).astimezone(dt.timezone.utc).replace(tzinfo=None) == line.timestamp
