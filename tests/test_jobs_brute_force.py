@@ -226,3 +226,63 @@ def test_reject_reasons_brute_force(spark, data_dir, where):
         if line.timestamp is not None:
             rec = json.loads(next(x.record_json for x in recs if (x.page_id, x.record_pos) == (line.page_id, line.record_pos)))
             assert _py_ts(rec["timestamp"]).astimezone(dt.timezone.utc).replace(tzinfo=None) == line.timestamp
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_file_drops_brute_force(spark, data_dir, where):
+    import csv
+    import json
+    import re
+
+    from strata.sources import file_drops
+
+    root = f"{data_dir}/{where}"
+    rows = spark.read.parquet(f"{root}/file_drops.parquet").collect()
+    first = {}
+    for r in rows:
+        first[r.file_path] = min(first.get(r.file_path, r.landed_at), r.landed_at)
+    header = ",".join(file_drops.CSV_FIELDS)
+    good, bad = {}, {}
+    for r in rows:
+        if r.landed_at != first[r.file_path]:
+            continue
+        line = r.line[:-1] if r.line.endswith("\r") else r.line
+        is_csv = r.file_path.lower().endswith(".csv")
+        if line.strip(" ") == "" or (is_csv and r.line_no == 1 and line.lstrip("﻿") == header):
+            continue
+        if is_csv:
+            fields = next(csv.reader([line.lstrip("﻿")]))
+            shaped = len(fields) == 9
+            vals = dict(zip(file_drops.CSV_FIELDS, fields)) if shaped else {}
+        else:
+            try:
+                obj = json.loads(line)
+                shaped = isinstance(obj, dict)
+            except ValueError:
+                shaped = False
+            vals = {k: (None if obj.get(k) is None else (json.dumps(obj[k]) if not isinstance(obj[k], str) else obj[k]))
+                    for k in file_drops.CSV_FIELDS} if shaped else {}
+        vals = {k: (None if v == "" else v) for k, v in vals.items()}
+        itemless = vals.get("qty") is None and vals.get("unit_price") is None
+        if not shaped:
+            reason = "malformed"
+        elif vals["transaction_id"] is None:
+            reason = "missing_id"
+        elif _py_ts(vals["timestamp"]) is None:
+            reason = "bad_timestamp"
+        elif not itemless and not re.fullmatch(r"\s*[+-]?\d+\s*", vals["qty"] or ""):
+            reason = "bad_qty"
+        elif not itemless and not re.fullmatch(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*", vals["unit_price"] or ""):
+            reason = "bad_price"
+        else:
+            reason = None
+        (bad if reason else good)[(r.file_path, r.line_no)] = reason or vals
+    parsed = file_drops.parse_lines(spark.read.parquet(f"{root}/file_drops.parquet"))
+    got_bad = {(r.file_path, r.line_no): r.reason for r in file_drops.rejected_lines(parsed).collect()}
+    got_good = {(r.file_path, r.line_no): r for r in file_drops.good_lines(parsed).collect()}
+    assert got_bad == bad
+    assert set(got_good) == set(good)
+    for key, r in got_good.items():
+        v = good[key]
+        assert (r.transaction_id, r.sku, r.store, r.segment) == (v["transaction_id"], v["sku"], v["store"], v["segment"])
+        assert r.qty == (None if v["qty"] is None else int(v["qty"]))
