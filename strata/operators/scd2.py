@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import instant, utc_date
 from strata.schemas import DIM_COLUMNS, DIM_SCHEMA
-from strata.session import ship_library
+from strata.session import cut_lineage, ship_library
 
 STAGED = ["customer_id", "segment", "country", "timestamp"]
 
@@ -131,18 +131,39 @@ def snapshot(dim: DataFrame) -> DataFrame:
     )
 
 
+def _ranged_versions(dim: DataFrame) -> DataFrame:
+    """Versions range-partitioned by (customer, start, key), frozen, with their range number.
+
+    A customer with a huge history spans several ranges, so per-customer scans below work on
+    (range, customer) pieces and take what they need from earlier pieces from small tables.
+    """
+    parts = int(dim.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(
+        dim.repartitionByRange(parts, "customer_id", "start_date", "customer_sk").withColumn("_pid", F.spark_partition_id())
+    )
+
+
 def integrity_problems(dim: DataFrame) -> DataFrame:
     """Customers whose history breaks the type-2 rules, with the problems found in order.
 
     Overlap is found without pairing versions: sorted by start, a non-empty interval overlaps an
-    earlier one exactly when it starts before the latest end seen so far.
+    earlier one exactly when it starts before the latest end seen so far for its customer.
     """
     far = F.lit(dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)).cast("timestamp")
     end = F.coalesce(F.col("end_date"), far)
     nonempty = F.col("start_date") < end
-    w = Window.partitionBy("customer_id").orderBy("start_date", "customer_sk").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = dim.withColumn("_prev_end", F.max(F.when(nonempty, end)).over(w)).withColumn(
-        "_overlap", nonempty & (F.col("start_date") < F.col("_prev_end"))
+    ranged = _ranged_versions(dim).withColumn("_end", F.when(nonempty, end))
+    # Latest end of each (range, customer) piece, then of all earlier pieces of that customer.
+    pieces = ranged.groupBy("_pid", "customer_id").agg(F.max("_end").alias("_piece_end"))
+    earlier = Window.partitionBy("customer_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select("_pid", "customer_id", F.max("_piece_end").over(earlier).alias("_carry"))
+    w = Window.partitionBy("_pid", "customer_id").orderBy("start_date", "customer_sk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    flagged = (
+        ranged.join(pieces, ["_pid", "customer_id"])
+        .withColumn("_prev_end", F.greatest(F.max("_end").over(w), F.col("_carry")))
+        .withColumn("_overlap", nonempty & (F.col("start_date") < F.col("_prev_end")))
     )
     per = flagged.groupBy("customer_id").agg(
         (F.sum(F.col("is_active").cast("int")) > 1).alias("multiple_active"),
@@ -156,14 +177,27 @@ def integrity_problems(dim: DataFrame) -> DataFrame:
 
 
 def change_frequency(dim: DataFrame) -> DataFrame:
-    """Versions and segment/country changes between consecutive versions, per customer."""
-    w = Window.partitionBy("customer_id").orderBy("start_date", "customer_sk")
-    prev_seg, prev_cty = F.lag("segment").over(w), F.lag("country").over(w)
+    """Versions and segment/country changes between consecutive versions, per customer.
+
+    The previous version of the first row of a (range, customer) piece is the last row of the
+    previous range when it belongs to the same customer (one row per range, a small table).
+    """
+    ranged = _ranged_versions(dim)
+    order = F.struct("customer_id", "start_date", "customer_sk")
+    tails = ranged.groupBy("_pid").agg(F.max_by(F.struct("customer_id", "segment", "country"), order).alias("_tail"))
+    before = Window.orderBy("_pid")
+    # One row per range partition: a global window over this table is tiny.
+    carry = tails.select("_pid", F.lag("_tail").over(before).alias("_carry"))
+    w = Window.partitionBy("_pid", "customer_id").orderBy("start_date", "customer_sk")
     first = F.row_number().over(w) == 1
-    marked = dim.select(
+    same = F.coalesce(F.col("_carry.customer_id") == F.col("customer_id"), F.lit(False))
+    has_prev = ~first | same
+    prev_seg = F.when(first, F.col("_carry.segment")).otherwise(F.lag("segment").over(w))
+    prev_cty = F.when(first, F.col("_carry.country")).otherwise(F.lag("country").over(w))
+    marked = ranged.join(F.broadcast(carry), "_pid").select(
         "customer_id",
-        F.when(~first & ~F.col("segment").eqNullSafe(prev_seg), 1).otherwise(0).alias("_s"),
-        F.when(~first & ~F.col("country").eqNullSafe(prev_cty), 1).otherwise(0).alias("_c"),
+        F.when(has_prev & ~F.col("segment").eqNullSafe(prev_seg), 1).otherwise(0).alias("_s"),
+        F.when(has_prev & ~F.col("country").eqNullSafe(prev_cty), 1).otherwise(0).alias("_c"),
     )
     return marked.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("versions"),
