@@ -171,3 +171,22 @@ def test_near_duplicates_match_brute_force(spark):
     want = _brute_pairs(rows, 0.8)
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_whole_file_documents(spark, tmp_path):
+    """Made-up document files read whole (line breaks kept), then scanned like stored objects."""
+    from strata.sources import documents as source
+
+    folder = tmp_path / "docs"
+    folder.mkdir()
+    (folder / "a.txt").write_text("first line\r\nsecond line\n\nnext paragraph", encoding="utf-8")
+    (folder / "b.txt").write_text("ünïcode body", encoding="utf-8")
+    objects = source.read_objects(spark, str(folder))
+    current, rejected = source.document_scan(objects, scheme="file:")
+    rows = {r.basename: r for r in current.collect()}
+    assert set(rows) == {"a.txt", "b.txt"}
+    assert rows["a.txt"].body == "first line\r\nsecond line\n\nnext paragraph"
+    assert rows["b.txt"].body == "ünïcode body"
+    assert rejected.count() == 0
+    chunks = docs.raw_chunk_rows(current, 12).where("doc_uri like '%a.txt'").orderBy("chunk_index").collect()
+    assert [c.raw_chunk for c in chunks] == chunker.raw_chunks(rows["a.txt"].body, 12)
