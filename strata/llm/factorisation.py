@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import labelled_sample, score_texts
+from strata.llm.labelled import labelled_sample, packed_values, score_texts
 from strata.llm.words import slices, token_hashes, tokens, word_hashes
 from strata.session import ship_library
 from strata.sources.tables import read_table
@@ -27,7 +27,7 @@ from strata.sources.tables import read_table
 BUCKETS = 1 << 16
 BINS = 24
 STRETCH = 24
-PER_CLASS = 3000
+PER_CLASS = 2500
 RANK = 8
 EPOCHS = 5
 LEAST_STEPS = 300
@@ -163,8 +163,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, label_
     ship_library(docs.sparkSession)
     sample = labelled_sample(docs, labels, label_col, per_class, learn_from)
     rows = sample.mapInArrow(_encode, "label int, number binary, value binary").toArrow().sort_by([("number", "ascending"), ("label", "ascending")])
-    number, value = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("number", np.int32), ("value", np.float32)))
-    counts = np.array([len(x) // 4 for x in rows["number"].to_pylist()], np.int64)
+    (number, counts), (value, _) = packed_values(rows["number"], np.int32), packed_values(rows["value"], np.float32)
     return fit(number, value, counts, rows["label"].to_numpy())
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +39,16 @@ def class_share(labels: DataFrame, label_col: str, learn_from: Column) -> float:
     return 0.5 if share is None else float(share)
 
 
+def packed_values(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a binary column in a row without copying them, and how many each entry holds."""
+    packed = column.combine_chunks()
+    if isinstance(packed, pa.ChunkedArray):
+        packed = packed.chunk(0) if packed.num_chunks else pa.array([], pa.binary())
+    counts = pc.binary_length(packed).to_numpy(zero_copy_only=False).astype(np.int64) // np.dtype(kind).itemsize
+    data = packed.buffers()[2]
+    return (np.frombuffer(data, kind, int(counts.sum())) if data and counts.sum() else np.empty(0, kind)), counts
+
+
 def score_texts(docs: DataFrame, model, text_col: str = "text", out_col: str = "score") -> DataFrame:
     """``docs`` with ``model.score`` of each whole text in ``out_col``; NULL counts as empty text."""
     spark = docs.sparkSession

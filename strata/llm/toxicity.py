@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import class_share, labelled_sample, score_texts
+from strata.llm.labelled import class_share, labelled_sample, packed_values, score_texts
 from strata.llm.words import slices, word_parts
 from strata.session import ship_library
 from strata.sources.tables import read_table
@@ -26,7 +26,7 @@ PARTS = (None, 4, 6)
 WIDTHS = (1, 2, 3)
 FILTERS = 4
 SIZE = 6
-PER_CLASS = 4000
+PER_CLASS = 2500
 EPOCHS = 6
 LEAST_STEPS = 150
 BATCH = 32
@@ -163,8 +163,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, label
     ship_library(docs.sparkSession)
     sample = labelled_sample(docs, labels, label_col, per_class, learn_from)
     found = sample.mapInArrow(_encode, "label int, rows binary").toArrow().sort_by([("rows", "ascending"), ("label", "ascending")])
-    rows = np.frombuffer(b"".join(found["rows"].to_pylist()), np.int32).reshape(-1, len(PARTS))
-    counts = np.array([len(x) // (4 * len(PARTS)) for x in found["rows"].to_pylist()], np.int64)
+    numbers, sizes = packed_values(found["rows"], np.int32)
+    rows, counts = numbers.reshape(-1, len(PARTS)), sizes // len(PARTS)
     return fit(rows, counts, found["label"].to_numpy(), class_share(labels, label_col, learn_from))
 
 
