@@ -24,7 +24,7 @@ SHARE = 1.5
 MOST_PASSES = 2
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1 << 14
-BUCKET_ROWS = 1 << 16
+BUCKET_ROWS = 1 << 13
 SWAPS = 12
 SEED = 20240101
 
@@ -157,7 +157,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     slots = _slots(sources, seed).withColumn("pass", F.floor(F.col("nth") / F.col("blocks"))).where(F.col("pass") < MOST_PASSES)
     slots = slots.withColumn("block", permuted(F.col("nth") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("place"), F.col("pass")))
-    mix = slots.join(stretches, ["place", "block"]).select(
+    # The planner takes the slots for as few as the sources they are made from; both sides grow with the input.
+    mix = slots.join(stretches.hint("merge"), ["place", "block"]).select(
         "shard", "place", "nth", "pass", "id", "row", "start", (F.col("end") - F.col("start")).alias("n_words")
     )
     return placed.select("id", "row", "size", "source_size", "target"), mix
