@@ -93,7 +93,7 @@ def _slots(sources: DataFrame, seed: int) -> DataFrame:
     )
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     whole = (
-        shared.where("whole > 0").select("*", every_shard.alias("shard")).repartition("place", "shard")
+        shared.where("whole > 0").select("*", every_shard.alias("shard")).repartition(shards, "place", "shard")
         .select("place", "blocks", "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("whole") - 1)).alias("k"), "whole")
         .select("place", "blocks", "shard", (F.col("shard") * F.col("whole") + F.col("k")).alias("nth"))
     )
