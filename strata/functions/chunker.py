@@ -1,52 +1,43 @@
-"""Recursive character chunking of one document (a per-row helper run inside a pandas UDF).
+"""Chunks of one document as spans of its text (a per-row helper run inside a pandas UDF).
 
-Rules, with lengths in code points:
-
-* NULL or empty text has no chunks; text of at most ``max_chars`` is one chunk, untouched.
-* Otherwise the text is cut on a separator, trying paragraph breaks, line breaks, spaces and
-  finally single characters. Pieces are packed greedily, rejoined with the separator, while the
-  buffer stays within ``max_chars``; an empty buffer takes a piece without the separator.
-* On overflow the buffer is emitted (never empty) and the separator at the cut is dropped. A piece
-  that fits starts the next buffer; a longer piece is cut with the next separator and its parts
-  are emitted on their own, never merged with neighbours.
+A chunk is always a slice of the original text that starts at the first non-empty piece not yet
+used and runs to the furthest piece end within ``max_chars``. Pieces lie between paragraph breaks;
+a piece that is longer than a chunk may be is cut on its own at line breaks, then at spaces, then
+anywhere. Separators at a cut belong to no chunk. Lengths are in code points.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Separators tried in order before falling back to single characters.
-SEPARATORS = ("\n\n", "\n", " ")
-
-
-def _cut(text: str, level: int) -> tuple[str, list[str]]:
-    if level < len(SEPARATORS):
-        sep = SEPARATORS[level]
-        return sep, text.split(sep)
-    return "", list(text)
-
-
-def _pack(text: str, level: int, max_chars: int) -> Iterator[str]:
-    sep, pieces = _cut(text, level)
-    buf = ""
-    for piece in pieces:
-        joined = f"{buf}{sep}{piece}" if buf else piece
-        if len(joined) <= max_chars:
-            buf = joined
-            continue
-        if buf:
-            yield buf
-        buf = ""
-        if len(piece) <= max_chars:
-            buf = piece
+# Where a text may be cut, from the best place to the worst; after these, anywhere.
+BREAKS = tuple(map(re.compile, ("\n\n", "\n", " ")))
+
+
+def _spans(text: str, start: int, end: int, max_chars: int, breaks: tuple[re.Pattern, ...] = BREAKS) -> Iterator[tuple[int, int]]:
+    """Start and end of every chunk of ``text[start:end]``, in order."""
+    if not breaks:
+        yield from ((at, min(at + max_chars, end)) for at in range(start, end, max_chars))
+        return
+    found = [m.span() for m in breaks[0].finditer(text, start, end)]
+    starts, ends = [start, *(after for _, after in found)], [*(before for before, _ in found), end]
+    piece = 0
+    while piece < len(starts):
+        furthest = bisect_right(ends, starts[piece] + max_chars, lo=piece)
+        if starts[piece] == ends[piece]:
+            piece += 1
+        elif furthest > piece:
+            yield starts[piece], ends[furthest - 1]
+            piece = furthest
         else:
-            yield from _pack(piece, level + 1, max_chars)
-    if buf:
-        yield buf
+            yield from _spans(text, starts[piece], ends[piece], max_chars, breaks[1:])
+            piece += 1
 
 
 def raw_chunks(text: str | None, max_chars: int = 800) -> list[str]:
@@ -57,7 +48,7 @@ def raw_chunks(text: str | None, max_chars: int = 800) -> list[str]:
         return []
     if len(text) <= max_chars:
         return [text]
-    return list(_pack(text, 0, max_chars))
+    return [text[start:end] for start, end in _spans(text, 0, len(text), max_chars)]
 
 
 def with_overlap(chunks: list[str], overlap: int) -> list[str]:
