@@ -1,8 +1,8 @@
 """Paged HTTP API as a distributed source: pages fetched on executors in waves, landed before parsing.
 
 One page request uses a per-request timeout, five attempts with
-exponential waits bounded to [2 s, 30 s], ``Retry-After`` honoured on 429/503, and the last error
-raised when every attempt fails. Requests for one wave of page numbers are spread over tasks
+exponential waits bounded to [2 s, 30 s], and ``Retry-After`` honoured as given. A page whose attempts
+all fail is landed with them; the run fails only if that page comes before the stop page. Requests for one wave of page numbers are spread over tasks
 (``mapInPandas``); every attempt becomes one landed row, so parsing never calls the API again.
 After each wave only the stop page (first empty, failed or unreadable page, one number) reaches
 the driver to decide whether to fetch the next wave. The transport is injected: any picklable
@@ -45,14 +45,18 @@ class RetryPolicy:
     def wait(self, attempt: int, retry_after: str | None = None) -> float:
         if retry_after:
             try:
-                return min(self.max_wait_s, max(0.0, float(retry_after)))
+                return max(0.0, float(retry_after))
             except ValueError:
                 pass
         return min(self.max_wait_s, max(self.min_wait_s, self.min_wait_s * 2 ** (attempt - 1)))
 
 
 class PageFetchError(RuntimeError):
-    """Every attempt for one page failed; carries the last status or exception."""
+    """Every attempt for one page failed; carries the last status or exception, and the attempts."""
+
+    def __init__(self, message: str, attempts: list | None = None):
+        super().__init__(message)
+        self.attempts = attempts or []
 
 
 def fetch_page(transport, url: str, params: dict, headers: dict | None, policy: RetryPolicy,
@@ -78,7 +82,7 @@ def fetch_page(transport, url: str, params: dict, headers: dict | None, policy:
             break
         if attempt < policy.attempts:
             sleep(policy.wait(attempt, (resp_headers or {}).get("Retry-After")))
-    raise PageFetchError(f"{url} {params}: {last}")
+    raise PageFetchError(f"{url} {params}: {last}", attempts)
 
 
 def _fetcher(base_url: str, transport_factory, headers, policy: RetryPolicy):
@@ -87,10 +91,11 @@ def _fetcher(base_url: str, transport_factory, headers, policy: RetryPolicy):
         for pdf in batches:
             rows = []
             for run_id, page_no in zip(pdf["run_id"], pdf["page_no"]):
-                for attempt, at, status, body in fetch_page(
-                    transport, base_url, {"page": int(page_no), "run": run_id}, headers, policy
-                ):
-                    rows.append((run_id, int(page_no), attempt, at, status, body))
+                try:
+                    attempts = fetch_page(transport, base_url, {"page": int(page_no), "run": run_id}, headers, policy)
+                except PageFetchError as failed:
+                    attempts = failed.attempts
+                rows += [(run_id, int(page_no), *attempt) for attempt in attempts]
             yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
     return run
 
@@ -102,25 +107,35 @@ def stop_page(responses: DataFrame) -> int | None:
     return None if row is None else row["p"]
 
 
+def first_failed_page(responses: DataFrame) -> int | None:
+    """The first page of a wave that no attempt could read."""
+    read = responses.groupBy("page_no").agg(F.bool_or(F.col("http_status") == 200).alias("ok"))
+    return read.where(~F.col("ok")).agg(F.min("page_no")).first()[0]
+
+
 def fetch_run(spark: SparkSession, base_url: str, run_id: str, transport_factory, headers: dict | None = None,
               wave: int = 16, policy: RetryPolicy = RetryPolicy(), land: Callable[[DataFrame], DataFrame] | None = None,
-              first_page: int = 1, max_waves: int | None = None) -> list[DataFrame]:
+              first_page: int = 1) -> list[DataFrame]:
     """Fetch ``run_id`` wave by wave until a wave holds the stop page; returns each landed wave.
 
     ``land`` writes a wave and returns it read back (default: a reliable checkpoint), so the
     stop-page check and any later parsing read the landed copy instead of calling the API again.
+    A page that cannot be read fails the run if it comes before the stop page, and is ignored after it.
     """
     land = land or cut_lineage
     ship_library(spark)
     waves = []
     page = first_page
-    while max_waves is None or len(waves) < max_waves:
+    while True:
         requests = spark.range(page, page + wave, numPartitions=max(1, min(wave, 64))).select(
             F.lit(run_id).alias("run_id"), F.col("id").cast("int").alias("page_no")
         )
         landed = land(requests.mapInPandas(_fetcher(base_url, transport_factory, headers, policy), RESPONSE_SCHEMA))
         waves.append(landed)
-        if stop_page(landed) is not None:
+        stop, failed = stop_page(landed), first_failed_page(landed)
+        if failed is not None and (stop is None or failed < stop):
+            raise PageFetchError(f"{base_url} run {run_id}: page {failed} could not be read")
+        if stop is not None:
             break
         page += wave
     return waves

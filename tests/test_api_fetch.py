@@ -62,3 +62,27 @@ def test_waves_stop_after_stop_page(spark):
     assert len(waves) == 2
     pages = sorted(r.page_no for w in waves for r in w.collect())
     assert pages == list(range(1, 9))
+
+
+class BrokenPagesFactory:
+    """A made-up API: pages 1 and 2 have data, page 3 is empty, and one page is missing."""
+
+    def __init__(self, missing):
+        self.missing = missing
+
+    def __call__(self):
+        def reply(url, params, headers, timeout):
+            page = int(params["page"])
+            return (404, {}, None) if page == self.missing else (200, {}, DATA if page <= 2 else EMPTY)
+        return reply
+
+
+def test_a_missing_page_matters_only_before_the_stop_page(spark):
+    (wave,) = api.fetch_run(spark, "u", "r1", BrokenPagesFactory(4), wave=4)
+    assert {r.page_no: r.http_status for r in wave.collect()} == {1: 200, 2: 200, 3: 200, 4: 404}
+    with pytest.raises(api.PageFetchError):
+        api.fetch_run(spark, "u", "r1", BrokenPagesFactory(2), wave=4)
+
+
+def test_retry_after_is_honoured_as_given():
+    assert api.RetryPolicy().wait(1, "120") == 120.0
