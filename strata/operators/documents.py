@@ -52,14 +52,14 @@ def overlap_rows(current: DataFrame, max_chars: int = MAX_CHARS, overlap: int =
 
 def chunk_records(current: DataFrame, max_chars: int = MAX_CHARS, overlap: int = OVERLAP) -> DataFrame:
     """Chunk records: ``id = <basename>_chunk_<i>``, the text and its metadata struct."""
-    rows = overlap_rows(current, max_chars, overlap).join(current.select("doc_uri", "basename"), "doc_uri")
+    rows = overlap_rows(current, max_chars, overlap)
     metadata = F.struct(
         F.col("doc_uri").alias("source_uri"),
         F.col("chunk_index").cast("long").alias("chunk_index"),
         F.length("chunk").cast("long").alias("character_count"),
     ).cast(CHUNK_METADATA)
     return rows.select(
-        F.concat(F.col("basename"), F.lit("_chunk_"), F.col("chunk_index").cast("string")).alias("id"),
+        F.concat(basename(F.col("doc_uri")), F.lit("_chunk_"), F.col("chunk_index").cast("string")).alias("id"),
         F.col("chunk").alias("text"),
         metadata.alias("metadata"),
     )

@@ -65,11 +65,9 @@ def chunk_embedding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_jsonl_export(spark: SparkSession, root: str) -> DataFrame:
-    """Export one JSON Lines object per document (twice: the rerun replaces), then read all back."""
+    """Export one JSON Lines object per document , then read all back."""
     out = new_output_dir(spark, "embeddings_export")
-    flat = docs.flat_records(_embedded(spark, root)).transform(cut_lineage)
-    jsonl.export_per_document(flat, out)
-    jsonl.export_per_document(flat, out)
+    jsonl.export_per_document(docs.flat_records(_embedded(spark, root)), out)
     return jsonl.read_export(spark, out)
 
 

@@ -1,7 +1,8 @@
 """JSON Lines export of chunk records, one object folder per source document.
 
-Records are partitioned by their export file name and written with dynamic partition overwrite,
-so rerunning a document replaces its export and leaves the others alone. NULL fields are
+Records are partitioned by their export file name and source document and written with dynamic
+partition overwrite, so rerunning a document replaces its export and leaves the others alone, also
+those of the same name from other folders. NULL fields are
 written as ``null`` rather than dropped.
 """
 
@@ -27,18 +28,18 @@ EXPORT_SCHEMA = T.StructType([
 
 
 def export_per_document(flat: DataFrame, path: str) -> None:
-    """Write ``{id, text, embedding, metadata}`` lines under one ``file=`` folder per document."""
+    """Write ``{id, text, embedding, metadata}`` lines under one ``file=/document=`` folder per document."""
     records = flat.select(
         "id", "text", "embedding",
         F.struct("source_uri", "chunk_index", "character_count").alias("metadata"),
-        export_file_name("source_uri").alias("file"),
+        export_file_name("source_uri").alias("file"), F.col("source_uri").alias("document"),
     )
     (
-        records.repartition("file")
+        records.repartition("file", "document")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
-        .partitionBy("file")
+        .partitionBy("file", "document")
         .json(path)
     )
 

@@ -3,6 +3,7 @@
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -190,3 +191,17 @@ def test_whole_file_documents(spark, tmp_path):
     assert rejected.count() == 0
     chunks = docs.raw_chunk_rows(current, 12).where("doc_uri like '%a.txt'").orderBy("chunk_index").collect()
     assert [c.raw_chunk for c in chunks] == chunker.raw_chunks(rows["a.txt"].body, 12)
+
+
+def test_export_of_one_of_two_documents_with_the_same_name(spark, tmp_path):
+    from strata.sinks import jsonl
+
+    fields = "id string, text string, embedding array<double>, source_uri string, chunk_index long, character_count long"
+    rows = [("a_chunk_0", "one", [1.0], "gs://x/1/a.txt", 0, 3), ("a_chunk_0", "two", [2.0], "gs://x/2/a.txt", 0, 3)]
+    flat = spark.createDataFrame(rows, fields)
+    out = str(tmp_path / "export")
+    jsonl.export_per_document(flat, out)
+    jsonl.export_per_document(flat.where("text = 'two'").withColumn("text", F.lit("new")), out)
+    back = jsonl.read_export(spark, out).collect()
+    assert sorted((r.source_uri, r.text) for r in back) == [("gs://x/1/a.txt", "one"), ("gs://x/2/a.txt", "new")]
+    assert {r.file for r in back} == {"embeddings/a_txt_embeddings.jsonl"}
