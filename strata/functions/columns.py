@@ -50,11 +50,6 @@ def null_columns(cols: list[str]) -> Column:
     return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``; otherwise leave the join to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def instant(value) -> Column:
     """A timestamp literal from a datetime (naive means UTC), an ISO string, or a Column as is."""
     if isinstance(value, Column):

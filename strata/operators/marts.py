@@ -359,10 +359,11 @@ def fact_sales_build(lines: DataFrame, regions: DataFrame, run_ts, freeze: bool
 def fact_layout(fact: DataFrame) -> DataFrame:
     """Rows arranged for a ``sale_date``-partitioned write with files sorted by region and segment.
 
-    Range partitioning on the full sort key spreads a hot day over several tasks; each task's
+    Range partitioning on the sort key and the sale spreads a hot day, region and segment over several
+    tasks; each task's
     rows are sorted so every file has tight region/segment statistics for skipping.
     """
-    return fact.repartitionByRange(*FACT_LAYOUT_SORT).sortWithinPartitions(*FACT_LAYOUT_SORT)
+    return fact.repartitionByRange(*FACT_LAYOUT_SORT, "sale_id").sortWithinPartitions(*FACT_LAYOUT_SORT)
 
 
 def enforce_not_null(fact: DataFrame) -> DataFrame:

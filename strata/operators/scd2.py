@@ -209,29 +209,24 @@ def change_frequency(dim: DataFrame) -> DataFrame:
 def point_in_time(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Each sale with the customer version valid at 00:00 UTC of its sale date.
 
-    Identical sale rows resolve identically, so they are collapsed with a count before the
-    range-conditioned join and expanded again afterwards; the best version per row is picked by
-    an aggregate (greatest start, then key) instead of a sort.
+    The version (greatest start, then key) is found once per customer and sale date, of which even
+    the busiest customer has few, and then joined to the sales. Nothing after that join needs a
+    customer's rows together, so adaptive execution can split those of a dominant one.
     """
     keys = ["sale_id", "sale_date", "customer_id", "total_amount"]
-    sales = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    d = dim.select(
-        F.col("customer_id").alias("_cid"), "customer_sk", "segment", "country", "start_date", "end_date"
-    )
-    instant = F.timestamp_seconds(F.unix_date("sale_date").cast("long") * 86_400)
-    on = (
-        (F.col("customer_id") == F.col("_cid"))
+    days = fact.select(F.col("customer_id").alias("_customer"), F.col("sale_date").alias("_day")).where("_customer IS NOT NULL AND _day IS NOT NULL").distinct()
+    d = dim.select(F.col("customer_id").alias("_cid"), "customer_sk", "segment", "country", "start_date", "end_date")
+    instant = F.timestamp_seconds(F.unix_date("_day").cast("long") * 86_400)
+    valid = (
+        (F.col("_customer") == F.col("_cid"))
         & (F.col("start_date") <= instant)
         & (F.col("end_date").isNull() | (instant < F.col("end_date")))
     )
-    matched = sales.join(d, on, "left")
-    best = matched.groupBy(*keys, "_copies").agg(
-        F.max_by(
-            F.struct("customer_sk", "segment", "country"),
-            F.when(F.col("customer_sk").isNotNull(), F.struct("start_date", "customer_sk")),
-        ).alias("_v")
+    versions = days.join(d, valid).groupBy("_customer", "_day").agg(
+        F.max_by(F.struct("customer_sk", "segment", "country"), F.struct("start_date", "customer_sk")).alias("_v")
     )
-    return best.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
+    same_day = (F.col("customer_id") == F.col("_customer")) & (F.col("sale_date") == F.col("_day"))
+    return fact.select(*keys).join(versions, same_day, "left").select(
         *keys,
         F.col("_v.customer_sk").alias("customer_sk"),
         F.col("_v.segment").alias("segment_then"),

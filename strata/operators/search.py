@@ -1,11 +1,10 @@
 """Exact cosine top-k search of query vectors over a corpus of vectors.
 
-Plan: the query side is small by nature (questions, or one bounded block of a vector table). Its
-size is measured first; it is shipped to executors in blocks of at most ``max_block_bytes``.
-Every corpus partition is scanned once per block by an Arrow-batched NumPy kernel that keeps only
-the best ``k`` candidates per query (ties at the cut included), so a task emits at most
-``queries x k`` rows and no pair table is ever materialised. A final window over the query key
-(``row_number() <= k``) merges the per-partition winners.
+Both sides are dealt into blocks of bounded size on the executors, and one task compares a query
+block with a corpus block: a NumPy kernel keeps only the best ``k`` candidates per query (ties at the
+cut included), so no pair table is ever materialised. A final window over the query key
+(``row_number() <= k``) merges the winners of the blocks. No vector passes through the driver, and
+the plan is the same for any number of blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 from strata.functions.vectors import searchable
 from strata.session import ship_library
 
-DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
+DEFAULT_BLOCK_BYTES = 8 * 1024 * 1024
 # Distances are ranked after rounding to this many decimals so that bit-level noise between
 # identical vectors never reorders equal candidates; the reported distance is not rounded.
 RANK_DECIMALS = 11
@@ -50,36 +49,42 @@ def _best_of(pdf: pd.DataFrame, rows: np.ndarray, cmat: np.ndarray, qkeys, qmat,
     return part
 
 
-def _topk_kernel(blocks_bc, k: int, corpus_cols: list[str], tie_cols: list[str], self_key: bool, max_cells: int):
-    def run(batches):
-        block = blocks_bc.value
-        best: pd.DataFrame | None = None
-        for pdf in batches:
-            if pdf.empty:
+def _query_block(local: pd.DataFrame, self_key: bool) -> dict:
+    """Keys, unit vectors and own keys of a block's queries, by vector length."""
+    lengths = local["_qv"].map(len).to_numpy()
+    block = {}
+    for dim in np.unique(lengths):
+        rows = np.nonzero(lengths == dim)[0]
+        mat = np.stack(local["_qv"].to_numpy()[rows]).astype(np.float64)
+        mat /= np.linalg.norm(mat, axis=1, keepdims=True)
+        block[int(dim)] = (local["_q"].to_numpy()[rows], mat, local["_self"].to_numpy()[rows] if self_key else None)
+    return block
+
+
+def _topk_kernel(k: int, corpus_cols: list[str], tie_cols: list[str], self_key: bool, max_cells: int, out_cols: list[str]):
+    def run(queries: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
+        block = _query_block(queries, self_key)
+        lengths = corpus["_cv"].map(len).to_numpy()
+        found = []
+        for dim, (qkeys, qmat, qself) in block.items():
+            rows = np.nonzero(lengths == dim)[0]
+            if rows.size == 0:
                 continue
-            lengths = pdf["_cv"].map(len).to_numpy()
-            found = []
-            for dim, (qkeys, qmat, qself) in block.items():
-                rows = np.nonzero(lengths == dim)[0]
-                if rows.size == 0:
-                    continue
-                cmat = np.stack(pdf["_cv"].to_numpy()[rows]).astype(np.float64)
-                cmat /= np.linalg.norm(cmat, axis=1, keepdims=True)
-                cself = pdf["_self"].to_numpy()[rows] if self_key else None
-                step = max(1, max_cells // rows.size)
-                for start in range(0, len(qkeys), step):
-                    sl = slice(start, start + step)
-                    part = _best_of(pdf, rows, cmat, qkeys[sl], qmat[sl], qself[sl] if self_key else None,
-                                    k, corpus_cols, cself)
-                    if part is not None:
-                        found.append(part)
-            if not found:
-                continue
-            merged = pd.concat(found if best is None else [best, *found], ignore_index=True)
-            merged = merged.sort_values(["_q", "_rkey", *tie_cols], kind="mergesort", na_position="first")
-            best = merged.groupby("_q", sort=False).head(k)
-        if best is not None and not best.empty:
-            yield best
+            cmat = np.stack(corpus["_cv"].to_numpy()[rows]).astype(np.float64)
+            cmat /= np.linalg.norm(cmat, axis=1, keepdims=True)
+            cself = corpus["_self"].to_numpy()[rows] if self_key else None
+            step = max(1, max_cells // rows.size)
+            for start in range(0, len(qkeys), step):
+                sl = slice(start, start + step)
+                part = _best_of(corpus, rows, cmat, qkeys[sl], qmat[sl], qself[sl] if self_key else None,
+                                k, corpus_cols, cself)
+                if part is not None:
+                    found.append(part)
+        if not found:
+            return pd.DataFrame(columns=out_cols)
+        merged = pd.concat(found, ignore_index=True)
+        merged = merged.sort_values(["_q", "_rkey", *tie_cols], kind="mergesort", na_position="first")
+        return merged.groupby("_q", sort=False).head(k)[out_cols]
     return run
 
 
@@ -110,66 +115,35 @@ def exact_topk(
     if self_key:
         qsel.append(F.col(self_key[0]).alias("_self"))
     q = queries.where(searchable(query_vec)).select(*qsel)
-    q_schema = q.schema
-    out_fields = [q_schema[c] for c in query_cols]
     csel = [*corpus_cols, F.col(corpus_vec).alias("_cv")]
     if self_key:
         csel.append(F.col(self_key[1]).alias("_self"))
     c = corpus.where(searchable(corpus_vec)).select(*csel)
-    c_schema = c.schema
-    out_fields += [c_schema[x] for x in corpus_cols]
-    out_fields += [T.StructField("distance", T.DoubleType()), T.StructField("_rkey", T.DoubleType())]
-    kernel_schema = T.StructType(
-        [T.StructField("_q", T.LongType())] + [c_schema[x] for x in corpus_cols]
+    found_schema = T.StructType(
+        [T.StructField("_q", T.LongType())] + [c.schema[x] for x in corpus_cols]
         + [T.StructField("distance", T.DoubleType()), T.StructField("_rkey", T.DoubleType())]
     )
 
-    # Measure the query side before shipping it anywhere.
-    stats = q.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_qv")).alias("cells")).first()
-    n_queries, cells = int(stats["n"] or 0), int(stats["cells"] or 0)
-    result_schema = T.StructType([*out_fields[:-1], T.StructField("rank", T.IntegerType())])
-    if n_queries == 0:
-        return spark.createDataFrame([], result_schema).drop("_rkey")
-    est_bytes = cells * 8 + n_queries * 256
-    n_blocks = max(1, math.ceil(est_bytes / max_block_bytes))
-
-    # Each query gets a dense index so that the kernel output carries a single long key.
-    if len(query_cols) == 1 and isinstance(q_schema[query_cols[0]].dataType, (T.LongType, T.IntegerType)):
-        q = q.withColumn("_q", F.col(query_cols[0]).cast("long"))
-    else:
-        q = q.withColumn("_q", F.xxhash64(*query_cols))
-    if n_blocks > 1:
-        q = q.withColumn("_block", F.pmod(F.col("_q"), F.lit(n_blocks)))
-    sc = spark.sparkContext
-    pieces = []
-    for b in range(n_blocks):
-        qb = q if n_blocks == 1 else q.where(F.col("_block") == b)
-        local = qb.toPandas()
-        if local.empty:
-            continue
-        block = {}
-        lengths = local["_qv"].map(len).to_numpy()
-        for dim in np.unique(lengths):
-            sel = np.nonzero(lengths == dim)[0]
-            mat = np.stack(local["_qv"].to_numpy()[sel]).astype(np.float64)
-            mat /= np.linalg.norm(mat, axis=1, keepdims=True)
-            qself = local["_self"].to_numpy()[sel] if self_key else None
-            block[int(dim)] = (local["_q"].to_numpy()[sel], mat, qself)
-        dims = sorted(block)
-        bc = sc.broadcast(block)
-        cand = c.where(F.size("_cv").isin(dims)).mapInPandas(
-            _topk_kernel(bc, k, corpus_cols, tie_cols, bool(self_key), max_cells), kernel_schema
-        )
-        keys = qb.select("_q", *query_cols)
-        pieces.append(cand.join(F.broadcast(keys), "_q"))
-    if not pieces:
-        return spark.createDataFrame([], result_schema).drop("_rkey")
-    cand = pieces[0]
-    for p in pieces[1:]:
-        cand = cand.unionByName(p)
+    # A single whole-number key serves as it is; others are hashed to one long.
+    whole = len(query_cols) == 1 and isinstance(q.schema[query_cols[0]].dataType, (T.LongType, T.IntegerType))
+    q = q.withColumn("_q", F.col(query_cols[0]).cast("long") if whole else F.xxhash64(*query_cols))
+
+    def blocks(side: DataFrame, vec: str) -> int:
+        return max(1, math.ceil((side.agg(F.sum(F.size(vec) * 8 + 256)).first()[0] or 0) / max_block_bytes))
+
+    n_query, n_corpus = blocks(q, "_qv"), blocks(c, "_cv")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n, *cols: F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int")
+    own = ["_self"] if self_key else []
+    query_tiles = q.select("_q", "_qv", *own, dealt(n_query, "_q").alias("_i")).withColumn("_j", every(n_corpus))
+    corpus_tiles = c.withColumn("_j", dealt(n_corpus, "_cv", *corpus_cols)).withColumn("_i", every(n_query))
+    kernel = _topk_kernel(k, corpus_cols, tie_cols, bool(self_key), max_cells, found_schema.fieldNames())
+    found = query_tiles.groupBy("_i", "_j").cogroup(corpus_tiles.groupBy("_i", "_j")).applyInPandas(kernel, found_schema)
     w = Window.partitionBy("_q").orderBy(F.col("_rkey"), *[F.col(t).asc_nulls_first() for t in tie_cols])
-    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(*query_cols, *corpus_cols, "distance", F.col("rank").cast("int").alias("rank"))
+    ranked = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.join(q.select("_q", *query_cols), "_q").select(
+        *query_cols, *corpus_cols, "distance", F.col("rank").cast("int").alias("rank")
+    )
 
 
 def semantic_search(questions: DataFrame, chunks: DataFrame, k: int = 5) -> DataFrame:

@@ -98,12 +98,13 @@ def _means(assigned: DataFrame, k: int, dim: int, previous: list[list[float]]) -
     return cents
 
 
-def kmeans(vectors: DataFrame, k: int, vec_col: str = "_u", seed: int = 7, max_refine: int = 100):
+def kmeans(vectors: DataFrame, k: int, vec_col: str = "_u", seed: int = 7, max_refine: int = 100, settle: bool = True):
     """``(assigned, centroids)``: rows of ``vectors`` with ``cluster``, at a Lloyd fixed point.
 
     Each refinement step is two aggregation passes over the (materialised) input and no join:
     the member means under the current centroids, then the number of rows whose nearest
-    centroid would change. It stops when none would.
+    centroid would change. It stops when none would. If some still would after ``max_refine`` steps,
+    that is an error, unless ``settle`` is false: an index does not need a fixed point.
     """
     base = cut_lineage(vectors.withColumnRenamed(vec_col, "_u") if vec_col != "_u" else vectors)
     dim = base.select(F.size("_u").alias("d")).first()["d"]
@@ -120,6 +121,9 @@ def kmeans(vectors: DataFrame, k: int, vec_col: str = "_u", seed: int = 7, max_r
         cents = moved
         if changed == 0:
             break
+    else:
+        if settle:
+            raise RuntimeError(f"k-means did not settle in {max_refine} steps; {changed} rows still move")
     return base.withColumn("cluster", _nearest(F.col("_u"), cents)), cents
 
 
@@ -154,7 +158,7 @@ def ivf_search(questions: DataFrame, chunks: DataFrame, k: int = 10, nlist: int
         lists = nlist or max(1, int(round(math.sqrt(count))))
         # At least an eighth of the lists, and enough lists to hold about 4k candidates.
         probes = min(lists, nprobe or max(2, math.ceil(lists / 8), math.ceil(4 * k * lists / max(count, 1))))
-        assigned, cents = kmeans(members, lists)
+        assigned, cents = kmeans(members, lists, settle=False)
         cents_col = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in cents])
         scored = F.transform(
             cents_col,
