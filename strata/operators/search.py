@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.encoder import HashingEncoder
 from strata.functions.vectors import searchable
+from strata.operators.questions import embed_questions
 from strata.session import ship_library
 
 DEFAULT_BLOCK_BYTES = 8 * 1024 * 1024
@@ -160,3 +162,17 @@ def semantic_search(questions: DataFrame, chunks: DataFrame, k: int = 5) -> Data
         tie_cols=["chunk_id", "content"],
     )
     return hits.select("question_id", "rank", "doc_id", "chunk_id", "content", "distance")
+
+
+def search_text(questions: DataFrame, chunks: DataFrame, encoder_factory=HashingEncoder, k: int = 5) -> DataFrame:
+    """For each question's text, embedded here, its ``k`` nearest chunks of the search table.
+
+    The encoder must be the one that embedded the chunks. Ranked by ``(distance, chunk_id, source_uri,
+    chunk_index)``, with distances to eleven decimals.
+    """
+    place = ["chunk_id", "source_uri", "chunk_index"]
+    hits = exact_topk(
+        embed_questions(questions, encoder_factory).select("question_id", "embedding"), chunks, k,
+        query_cols=["question_id"], corpus_cols=["doc_id", *place, "content"], tie_cols=place,
+    )
+    return hits.select("question_id", "rank", "doc_id", *place, "content", F.round("distance", RANK_DECIMALS).alias("distance"))

@@ -386,3 +386,17 @@ m AS (
 SELECT sale_id, sale_date, customer_id, total_amount, customer_sk, segment AS segment_then, country AS country_then
 FROM m WHERE rn = 1
 """
+
+
+def line_upsert_null_unsafe(spark: SparkSession, root: str) -> DataFrame:
+    """The batch upsert under plain key equality, to count the itemless copies that each replay adds."""
+    return merge.line_upsert_plain_keys(_lines(spark, root), read_table(spark, root, "txn_staging"))
+
+
+def scd2_null_safe_load(spark: SparkSession, root: str, run_ts: str = "2026-03-01T00:00:00") -> DataFrame:
+    """One type-2 load that also closes and renews versions changed to or from NULL."""
+    staging = _staging(spark, root)
+    out = new_output_dir(spark, "customer_dim_null_safe")
+    tables.write_state(scd2.rejected_staging(staging), f"{out}/rejected")
+    path = tables.write_state(scd2.load(_dim(spark, root), staging, run_ts, null_safe=True), f"{out}/snapshot")
+    return spark.read.schema(DIM_SCHEMA).parquet(path)
