@@ -71,7 +71,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
     )
     marked.select("page_id", "digest", head.alias("head"), F.col("original").alias("original_page_id")).write.parquet(f"{path}/records")
     stored = first.select(F.col("first").alias("page_id"), "digest")
-    same = pages.select("page_id", payload.alias("payload")).join(stored, "page_id").where(F.sha2("payload", 256) == F.col("digest"))
+    same = pages.select("page_id", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256)).join(stored, ["page_id", "digest"])
     # Copies of one page row meet where the join has put them, so payloads move once.
     same.dropDuplicates(["page_id", "digest"]).select("digest", "payload").write.parquet(f"{path}/payloads")
     lost = stored.where("page_id IS NULL").select("digest")
