@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.chunker import raw_chunks_udf
 from strata.functions.encoder import HashingEncoder, embed
+from strata.operators.near_duplicates import near_matches
 from strata.schemas import CHUNK_METADATA, CHUNK_TABLE_SCHEMA, VECTOR_LOAD_SCHEMA
-from strata.session import ship_library
+from strata.session import cut_lineage, ship_library
 from strata.sources.documents import basename
 
 MAX_CHARS, OVERLAP = 800, 100
@@ -138,3 +139,23 @@ def exact_duplicates(current: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select("copies", "doc_uris")
     )
+
+
+def import_matches(imports: DataFrame, own: DataFrame) -> DataFrame:
+    """Imported documents with text, each with ``status`` (exact_copy, near_copy or new), ``match_uri`` and ``jaccard``.
+
+    A copy has the normal form of an own document (the smallest such URI is the match); a near copy
+    shares at least 0.8 of the 5-word windows of both. Imports are not compared with each other.
+    """
+    digest = F.sha2(normal_text(), 256)
+    held = own.where(F.length(normal_text()) > 0).groupBy(digest.alias("_own")).agg(F.min("doc_uri").alias("_copy_of"))
+    texts = imports.where(F.length(normal_text()) > 0)
+    compared = texts.join(held, digest == F.col("_own"), "left").drop("_own").transform(cut_lineage)
+    near = near_matches(compared.where("_copy_of IS NULL"), own)
+    copied = F.col("_copy_of").isNotNull()
+    return compared.join(near, "doc_uri", "left").select(
+        *texts.columns,
+        F.when(copied, "exact_copy").when(F.col("match_uri").isNotNull(), "near_copy").otherwise("new").alias("status"),
+        F.coalesce("_copy_of", "match_uri").alias("match_uri"),
+        "jaccard",
+    )

@@ -89,6 +89,28 @@ def source_app_monthly_mix(lines: DataFrame) -> DataFrame:
     )
 
 
+def landed_line_states(landed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Landed lines (one per key, with their ``feed``) per feed and UTC month by how the line table holds them.
+
+    ``missing``: no row has the key. ``up_to_date``: a row of the key has the same quantity and
+    price. ``stale``: the rest. Both lookups hold a key or version once, so repeated rows do not count.
+    """
+    version = [*LINE_KEY, "item_qty", "item_unit_price"]
+    keys = lines.select(*[F.col(c).alias(f"_{c}") for c in LINE_KEY]).distinct().withColumn("held", F.lit(True))
+    versions = lines.select(*[F.col(c).alias(f"_v_{c}") for c in version]).distinct().withColumn("same", F.lit(True))
+    states = (
+        landed.join(versions, [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in version], "left")
+        .join(keys, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINE_KEY], "left")
+    )
+    held, same = F.col("held").isNotNull(), F.col("same").isNotNull()
+    return states.groupBy("feed", month_start(utc_date("timestamp")).alias("month")).agg(
+        F.count(F.lit(1)).alias("landed"),
+        F.count_if(~held).alias("missing"),
+        F.count_if(held & ~same).alias("stale"),
+        F.count_if(same).alias("up_to_date"),
+    )
+
+
 def customer_staging_build(lines: DataFrame) -> DataFrame:
     """Each customer's latest segment and country, taken from the latest line."""
     order = F.struct("timestamp", "transaction_id", "ingested_at", "item_sku", "customer_segment", "customer_country")

@@ -312,6 +312,22 @@ def product_pair_cooccurrence(fact: DataFrame, min_baskets: int = 20) -> DataFra
     )
 
 
+def current_segment_totals(fact: DataFrame, current_customers: DataFrame) -> DataFrame:
+    """Sales, customers, quantity and revenue per (sale date, region, current segment of the customer).
+
+    Sales are first added up per date, region and customer, so a customer with a large share of all
+    sales joins as few rows; and as a customer has one current segment, those rows count customers.
+    """
+    per_customer = fact.groupBy("sale_date", "region_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("quantity"), F.sum("total_amount").alias("revenue")
+    )
+    segments = current_customers.select("customer_id", F.upper(F.trim("segment")).alias("segment"))
+    return per_customer.join(segments, "customer_id", "left").groupBy("sale_date", "region_id", "segment").agg(
+        F.sum("sales").alias("sales"), F.count("customer_id").alias("customers"),
+        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"),
+    )
+
+
 FACT_LAYOUT_SORT = ["sale_date", "region_id", "customer_segment"]
 
 

@@ -44,19 +44,54 @@ def _signature(hashes: int) -> F.Column:
     )
 
 
-def near_duplicate_pairs(current: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Unordered document pairs (uri_a < uri_b) with shingle-set Jaccard of at least ``threshold``."""
-    sets = shingle_sets(current)
-    groups = sets.groupBy(F.xxhash64(F.col("shingles")).alias("gid"), "shingles").agg(
-        F.collect_list("doc_uri").alias("uris")
-    ).transform(cut_lineage)
+def _band_values(groups: DataFrame) -> DataFrame:
+    """``gid, band, value`` for each band of the signature of each distinct shingle set."""
     sig = groups.select("gid", _signature(BANDS * ROWS).alias("_sig"))
-    bands = sig.select(
+    return sig.select(
         "gid",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice(F.col("_sig"), b * ROWS + 1, ROWS)))
         ).alias("band", "value"),
     )
+
+
+def _jaccard(a: str, b: str) -> F.Column:
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+
+def near_matches(docs: DataFrame, own: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``doc_uri, match_uri, jaccard``: the most similar document of ``own`` for each of ``docs`` that has one.
+
+    Only similarities of at least ``threshold`` count; ties go to the smaller URI. Equal shingle sets
+    count once on either side, and documents of one side are never compared with each other.
+    """
+    gid = F.xxhash64(F.col("shingles")).alias("gid")
+    ours = shingle_sets(own).groupBy(gid, "shingles").agg(F.min("doc_uri").alias("match_uri")).transform(cut_lineage)
+    members = shingle_sets(docs).select(gid, "*").transform(cut_lineage)
+    theirs = members.groupBy("gid", "shingles").agg(F.count(F.lit(1)).alias("_copies"))
+    a = _band_values(theirs).withColumnRenamed("gid", "ga")
+    b = _band_values(ours).withColumnRenamed("gid", "gb")
+    found = a.join(b, ["band", "value"]).select("ga", "gb").distinct()
+    scored = (
+        found.join(theirs.select(F.col("gid").alias("ga"), F.col("shingles").alias("sa")), "ga")
+        .join(ours.select(F.col("gid").alias("gb"), F.col("shingles").alias("sb"), "match_uri"), "gb")
+        .select("ga", "match_uri", _jaccard("sa", "sb").alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
+    )
+    # The smallest URI among the greatest similarities.
+    best = scored.groupBy("ga").agg(F.min(F.struct((-F.col("jaccard")).alias("far"), "match_uri")).alias("_b"))
+    return members.join(best, F.col("gid") == F.col("ga")).select(
+        "doc_uri", F.col("_b.match_uri").alias("match_uri"), (-F.col("_b.far")).alias("jaccard")
+    )
+
+
+def near_duplicate_pairs(current: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Unordered document pairs (uri_a < uri_b) with shingle-set Jaccard of at least ``threshold``."""
+    sets = shingle_sets(current)
+    groups = sets.groupBy(F.xxhash64(F.col("shingles")).alias("gid"), "shingles").agg(
+        F.collect_list("doc_uri").alias("uris")
+    ).transform(cut_lineage)
+    bands = _band_values(groups)
     a = bands.select(F.col("gid").alias("ga"), "band", "value")
     b = bands.select(F.col("gid").alias("gb"), "band", "value")
     candidates = a.join(b, ["band", "value"]).where(F.col("ga") < F.col("gb")).select("ga", "gb").distinct()
@@ -64,7 +99,7 @@ def near_duplicate_pairs(current: DataFrame, threshold: float = 0.8) -> DataFram
     sb = groups.select(F.col("gid").alias("gb"), F.col("shingles").alias("sb"), F.col("uris").alias("ub"))
     scored = candidates.join(sa, "ga").join(sb, "gb").select(
         "ua", "ub",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
+        _jaccard("sa", "sb").alias("jaccard"),
     ).where(F.col("jaccard") >= threshold)
     across = scored.select(F.explode("ua").alias("x"), "ub", "jaccard").select("x", F.explode("ub").alias("y"), "jaccard")
     within = groups.where(F.size("uris") > 1).select(F.explode("uris").alias("x"), "uris").select(

@@ -118,3 +118,22 @@ def document_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of current documents whose word 5-gram sets have Jaccard similarity of at least 0.8."""
     return near_duplicates.near_duplicate_pairs(_current(spark, root))
+
+
+def document_import_merge(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Take over another help centre's documents: index those that the support documents do not hold yet.
+
+    Chunks of new documents are embedded and appended to the vector load table at ``location``, which
+    keeps its rows.
+    """
+    location = location or new_output_dir(spark, "document_import")
+    imports, rejected = source.document_scan(read_table(spark, root, "doc_imports"))
+    tables.append(rejected, f"{location}/rejected_uris")
+    matched = docs.import_matches(imports, _current(spark, root)).transform(cut_lineage)
+    embedded = docs.embed_records(docs.chunk_records(matched.where("status = 'new'")), HashingEncoder).transform(cut_lineage)
+    rows, _ = docs.vector_load_rows(embedded)
+    tables.append(rows, f"{location}/vector_load")
+    chunks = embedded.groupBy(F.col("metadata.source_uri").alias("doc_uri")).agg(F.count(F.lit(1)).alias("chunks"))
+    return matched.join(chunks, "doc_uri", "left").select(
+        "doc_uri", "status", "match_uri", "jaccard", F.coalesce("chunks", F.lit(0)).alias("chunks")
+    )

@@ -7,11 +7,14 @@ jobs do not run them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import marts
-from strata.schemas import FACT_SCHEMA
+from strata.operators import marts, scd2
+from strata.operators.lines import customer_staging_build
+from strata.plans.ingest import transaction_ingest
+from strata.schemas import DIM_SCHEMA, FACT_SCHEMA
 from strata.session import new_output_dir
 from strata.sinks import tables
 from strata.sources.tables import read_table
@@ -256,19 +259,32 @@ FROM p, n, c ca, c cb WHERE ca.sku = p.sku_a AND cb.sku = p.sku_b
 FACT_RUN_TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _build(spark: SparkSession, root: str):
-    return marts.fact_sales_build(
-        read_table(spark, root, "txn_lines"), read_table(spark, root, "country_regions"), FACT_RUN_TS, freeze=True
-    )
+REFRESH_RUN_TS = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
-def fact_sales_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build the fact from warehouse lines: quarantine NULLs, write by sale_date sorted by region and segment."""
-    out = new_output_dir(spark, "fact_sales")
-    fact, quarantined = _build(spark, root)
+def write_fact(lines: DataFrame, regions: DataFrame, out: str, run_ts) -> DataFrame:
+    """Build the fact from ``lines``, write it and its quarantined rows under ``out`` and read it back."""
+    fact, quarantined = marts.fact_sales_build(lines, regions, run_ts, freeze=True)
     tables.write_state(quarantined, f"{out}/quarantine")
     tables.write_state(marts.fact_layout(marts.enforce_not_null(fact)), f"{out}/fact", partition_by=["sale_date"])
-    return spark.read.schema(FACT_SCHEMA).parquet(f"{out}/fact").select(*marts.FACT_COLUMNS)
+    return lines.sparkSession.read.schema(FACT_SCHEMA).parquet(f"{out}/fact").select(*marts.FACT_COLUMNS)
+
+
+def fact_sales_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the fact from warehouse lines: quarantine NULLs, write by sale_date sorted by region and segment."""
+    lines, regions = read_table(spark, root, "txn_lines"), read_table(spark, root, "country_regions")
+    return write_fact(lines, regions, new_output_dir(spark, "fact_sales"), FACT_RUN_TS)
+
+
+def sales_mart_refresh(spark: SparkSession, root: str, location: str | None = None, run_ts=REFRESH_RUN_TS) -> DataFrame:
+    """The nightly refresh: ingest pages, load the customer dimension, rebuild the fact, total sales by current segment."""
+    location = location or new_output_dir(spark, "sales_mart")
+    out = f"{location}/refreshes/{uuid.uuid4().hex}"
+    lines = transaction_ingest(spark, root, location, run_ts)
+    dim = scd2.load(read_table(spark, root, "customer_dim"), customer_staging_build(lines), run_ts)
+    dim = spark.read.schema(DIM_SCHEMA).parquet(tables.write_state(dim, f"{out}/customer_dim"))
+    fact = write_fact(lines, read_table(spark, root, "country_regions"), out, run_ts)
+    return marts.current_segment_totals(fact, scd2.snapshot(dim))
 
 
 FACT_SALES_BUILD_SQL = """
@@ -293,7 +309,8 @@ WHERE sale_date IS NOT NULL AND customer_id IS NOT NULL AND region_id IS NOT NUL
 def fact_partition_reload(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the fact from the lines and overwrite only the sale-date partitions the rebuild holds."""
     out = new_output_dir(spark, "fact_reload")
-    fact, _ = _build(spark, root)
+    lines, regions = read_table(spark, root, "txn_lines"), read_table(spark, root, "country_regions")
+    fact, _ = marts.fact_sales_build(lines, regions, FACT_RUN_TS, freeze=True)
     current = read_table(spark, root, "fact_lines")
     tables.write_state(marts.fact_layout(current), f"{out}/fact", partition_by=["sale_date"])
     tables.overwrite_partitions(marts.fact_layout(marts.enforce_not_null(fact)), f"{out}/fact", ["sale_date"])
