@@ -118,6 +118,36 @@ def test_license_anchors_cover_a_fifth_of_every_template():
         assert sum(any(a in run for a in licenses.ANCHORS) for run in runs) > 0.2 * len(runs), text
 
 
+NOTICES = (
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0"),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "Distributed under the 3-clause BSD license"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC0-1.0", "Released under the terms of CC0 1.0"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("GPL", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"),
+    ("LGPL-2.1", "This library is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License v3"),
+    ("ISC", "This package is released under the ISC License"),
+    ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+)
+
+
+def test_license_usual_wordings(spark):
+    more = [("All-rights-reserved", "Some words. All rights reserved."), ("MIT", "License: MIT"), (None, "She studied at MIT under a licensed teacher"), (None, "All rights are reserved for members")]
+    rows = [(i, text) for i, (_, text) in enumerate([*NOTICES, *more])]
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate([*NOTICES, *more]) if name}
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "é" * 50_000
     rows = [(3, "http://x/a", "<p>a</p>"), (1, "http://x/b", "<p>a</p>"), (2, None, None), (4, "u\r\nX: y", ""), (5, "u", long), (6, "u", "\r\n\r\nb"), (None, "u", "z")]
