@@ -148,6 +148,28 @@ def test_license_usual_wordings(spark):
     assert got == {(i, name) for i, (name, _) in enumerate([*NOTICES, *more]) if name}
 
 
+def test_license_notices_with_a_changed_word(spark):
+    rows, want = [], set()
+    for name, text in NOTICES:
+        words = text.split()
+        at = next(i for i in sorted(range(len(words)), key=lambda i: abs(i - len(words) // 2)) if words[i].islower())
+        for new in (words[at : at + 1], ["changed"], [], [words[at], "added"]):
+            want.add((len(rows), name))
+            rows.append((len(rows), " ".join(["plain words before it.", *words[:at], *new, *words[at + 1 :], "\nPlain words after it."])))
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == want, [(rows[i], name) for i, name in got ^ want]
+
+
+def test_license_texts_with_changed_words_are_one_statement(spark):
+    rows = []
+    for i, (_, text) in enumerate(licenses.TEMPLATES):
+        words = text.split()
+        words[len(words) // 2] = words[len(words) // 3] = "changed"
+        rows.append((i, "plain words " * 30 + " ".join(words)))
+    got = sorted((r.doc_id, r.license) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(licenses.TEMPLATES)]
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "é" * 50_000
     rows = [(3, "http://x/a", "<p>a</p>"), (1, "http://x/b", "<p>a</p>"), (2, None, None), (4, "u\r\nX: y", ""), (5, "u", long), (6, "u", "\r\n\r\nb"), (None, "u", "z")]
