@@ -165,24 +165,28 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mix as documents: for each pass over a document, the text of the stretches taken in it.
+    """The mix as documents: for each pass over a document, one row for each unbroken passage taken in it.
 
     Columns are those of ``docs``; a text taken whole stays as it is, and ``n_chars``, where there is
     one, is counted anew.
     """
     _, mix = mix_sources(docs, id_col, text_col, source_col)
     taken = mix.groupBy("id", "row", "pass").agg(
-        F.array_sort(F.collect_list(F.struct("start", "n_words"))).alias("_parts"), F.sum("n_words").alias("_taken")
+        F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("n_words")).alias("end")))).alias("_parts"), F.sum("n_words").alias("_taken")
     )
+    # Stretches that follow on each other make one passage, from the start of its first to the end of its last.
+    begins = F.filter("_parts", lambda p, i: F.coalesce(F.get("_parts", i - 1)["end"], F.lit(-1)) != p["start"])
+    ends = F.filter("_parts", lambda p, i: F.coalesce(F.get("_parts", i + 1)["start"], F.lit(-1)) != p["end"])
+    taken = taken.withColumn("_parts", F.zip_with(begins, ends, lambda b, e: F.struct(b["start"].alias("start"), (e["end"] - b["start"]).alias("n_words"))))
     same = Window.partitionBy("_id", "_print").orderBy(F.lit(1))
     rows = docs.withColumn("_id", F.col(id_col)).withColumn("_print", F.xxhash64(text_col)).withColumn("_copy", F.row_number().over(same))
     taken = taken.select(F.col("id").alias("_i"), F.col("row.print").alias("_p"), F.col("row.copy").alias("_c"), "_parts", "_taken")
     both = rows.join(taken, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_print") == F.col("_p")) & (F.col("_copy") == F.col("_c")))
-    cut = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(F.col("_words"), (p["start"] + 1).cast("int"), p["n_words"].cast("int")))), "")
+    cut = F.transform("_parts", lambda p: F.array_join(F.slice(F.col("_words"), (p["start"] + 1).cast("int"), p["n_words"].cast("int")), ""))
     partly = F.col("_taken") < word_count(text_col)
     out = both.withColumn("_words", F.when(partly, spaced_words(text_col))).withColumn(
-        text_col, F.when(F.col("_words").isNotNull(), cut).otherwise(F.col(text_col))
-    )
+        "_passage", F.explode(F.when(F.col("_words").isNotNull(), cut).otherwise(F.array(text_col)))
+    ).withColumn(text_col, F.col("_passage"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.char_length(text_col).cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

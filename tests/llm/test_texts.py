@@ -73,6 +73,15 @@ def test_mix_reaches_its_targets_and_repeats_exactly(spark):
     assert mixing.mixed_texts(docs.limit(0)).count() == 0
 
 
+def test_mixed_texts_are_unbroken_passages(spark):
+    rows = [(i, " ".join(f"{i}_{n}" for n in range(1000)), "abc"[i % 3]) for i in range(30)]
+    texts = [r.text.split() for r in mixing.mixed_texts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
+    assert any(len(words) < 1000 for words in texts)
+    for words in texts:
+        first = int(words[0].split("_")[1])
+        assert [int(w.split("_")[1]) for w in words] == list(range(first, first + len(words)))
+
+
 def test_permutation_holds_every_number_once(spark):
     for n in (1, 2, 7, 1000):
         got = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n).cast("long"), F.lit(3)).alias("p")).collect()
