@@ -14,6 +14,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: What may stand in a head; anything else ends one whose end tag is left out.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An opening tag that ends an open element of these names, as HTML lets authors leave out the end tag.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 
@@ -63,6 +65,8 @@ def blocks(page: str) -> list[Block]:
     while at < len(page):
         tag = _TAG.search(page, at)
         end = tag.start() if tag else len(page)
+        if open_tags and open_tags[-1][0] == "head" and (page[at:end].strip() or tag and tag[3] and not tag[2] and tag[3].lower() not in _IN_HEAD):
+            close(("head",))
         if end > at and not hidden:
             pieces.append(page[at:end])
             linked += (end - at) if links else 0

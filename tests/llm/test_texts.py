@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import factorisation, licenses, mixing, packing, toxicity, warc
+from strata.llm import factorisation, html_blocks, licenses, mixing, packing, toxicity, warc
 from strata.llm.block_labeller import extract_main_text
 from strata.llm.labelled import score_texts
 from strata.llm.spans import word_count
@@ -198,6 +198,12 @@ def test_archive_round_trip(spark, tmp_path):
         assert int(fields["Content-Length"]) == len(rest) - 4
 
 
+@pytest.mark.parametrize("body", ["<body><article><p>One two.</p></article>", "<p>One two.", "One two."])
+def test_a_head_without_end_tag_hides_only_itself(body):
+    page = "<html><head><meta charset=utf-8><title>T</title>\n<style>p {}</style><template><p>no</p></template>" + body
+    assert [b.text for b in html_blocks.blocks(page)] == ["One two."]
+
+
 def test_main_text_of_unlike_layouts(spark):
     page = (  # Made-up pages: one with semantic tags and broken markup, one with class names only.
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
