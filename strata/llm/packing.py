@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.ngram_join import ngram_jaccard_join
 from strata.llm.spans import spaced_words, word_count
 from strata.session import cut_lineage, ship_library
 from strata.sources.tables import read_table
@@ -85,10 +86,18 @@ def _grouped(pieces: DataFrame, source: Column, cluster: Column, capacity: int)
     return dealt.groupBy("_group").applyInArrow(_pack(capacity), out)
 
 
-def pack_sizes(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def _cluster(cluster: Column | None, text: Column) -> Column:
+    """A hash of the duplicate cluster; where none is given, that of the text."""
+    return text if cluster is None else F.when(cluster.isNotNull(), F.xxhash64(cluster)).otherwise(text)
+
+
+def pack_sizes(
+    docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", clusters: DataFrame | None = None
+) -> DataFrame:
     """``id, piece, start, n_words, bin`` for every document, or each piece of one beyond ``capacity`` words.
 
-    Texts that are equal form a duplicate cluster. Documents without words (or NULL) need no bin and
+    ``clusters(id, cluster)`` names the duplicate cluster of each id; without it, or where it has none,
+    texts that are equal form a cluster. Documents without words (or NULL) need no bin and
     have NULL for it. Rows that repeat an id are packed as documents of their own. Texts are only read
     to count and compare them.
     """
@@ -96,6 +105,9 @@ def pack_sizes(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id"
     sized = docs.select(
         F.col(id_col).alias(id_col), F.col(source_col).alias("_s"), F.xxhash64(text_col).alias("_c"), word_count(text_col).alias("_n"), F.xxhash64(id_col).alias("_row")
     )
+    if clusters is not None:
+        named = clusters.toDF("_i", "_named").groupBy("_i").agg(F.min("_named").alias("_named"))
+        sized = sized.join(named, F.col(id_col) == F.col("_i"), "left").withColumn("_c", _cluster(F.col("_named"), F.col("_c"))).drop("_i", "_named")
     pieces = cut_lineage(
         sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("_n") / capacity) - 1, F.lit(0)).cast("int"))))
         .withColumn("start", F.col("piece").cast("long") * capacity)
@@ -105,10 +117,13 @@ def pack_sizes(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id"
     return packed.select(id_col, "piece", "start", "n_words", "bin")
 
 
-def pack_texts(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def pack_texts(
+    docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", cluster_col: str | None = None
+) -> DataFrame:
     """``docs`` cut to pieces of at most ``capacity`` words, with ``piece, n_words, bin`` added.
 
-    Packs as ``pack_sizes`` does and carries each piece's own text; a text that fits stays as it is.
+    Packs as ``pack_sizes`` does, with the duplicate clusters of ``cluster_col``, and carries each piece's
+    own text; a text that fits stays as it is.
     """
     ship_library(docs.sparkSession)
     count = F.col("_n")
@@ -118,7 +133,8 @@ def pack_texts(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id"
         lambda i: F.array_join(F.slice(F.col("_w"), i * capacity + 1, capacity), ""),
     )
     pieces = (
-        docs.withColumn("_n", word_count(text_col)).withColumn("_w", words).withColumn("_row", F.xxhash64(id_col)).withColumn("_c", F.xxhash64(text_col))
+        docs.withColumn("_n", word_count(text_col)).withColumn("_w", words).withColumn("_row", F.xxhash64(id_col))
+        .withColumn("_c", _cluster(F.col(cluster_col) if cluster_col else None, F.xxhash64(text_col)))
         .select("*", F.posexplode(F.when(count > capacity, parts).otherwise(F.array(text_col))).alias("piece", "_part"))
         .withColumn("n_words", F.least(count - F.col("piece") * capacity, F.lit(capacity)).cast("long"))
         .withColumn(text_col, F.col("_part")).drop("_n", "_w", "_part")
@@ -128,5 +144,6 @@ def pack_texts(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id"
 
 
 def document_bins(spark, root: str) -> DataFrame:
-    """Bins of 2,048 words for all documents."""
-    return pack_sizes(read_table(spark, root, "documents", ["doc_id", "text", "source"]))
+    """Bins of 2,048 words for all documents, none with two near duplicates."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "source"])
+    return pack_sizes(docs, clusters=ngram_jaccard_join(docs).select("doc_id", "component_id"))

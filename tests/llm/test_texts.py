@@ -111,6 +111,17 @@ def test_packing_respects_capacity_and_conflicts(spark):
     assert packing.pack_sizes(docs.limit(0)).count() == 0
 
 
+def test_packing_keeps_clusters_apart(spark, tmp_path):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*words, f"end{i}"]), f"s{i}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert len({r.bin for r in packing.document_bins(spark, str(tmp_path)).collect()}) == 6
+    twice = docs.withColumn("doc_id", F.col("doc_id") % 3)
+    bins = packing.pack_texts(twice, cluster_col="doc_id").select("doc_id", "bin").collect()
+    assert len(set(bins)) == len(bins) == 6
+
+
 def test_license_statements_are_found_anywhere(spark):
     filler = "plain words that say nothing of note "
     rows = [(i, filler * 3 + text + " " + filler * 40) for i, (_, text) in enumerate(licenses.TEMPLATES)]
