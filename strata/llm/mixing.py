@@ -1,9 +1,9 @@
 """Mix sources to target weights in fixed-length blocks of words.
 
 The documents of a source, in a hashed order, form one stream that is cut into blocks of
-``BLOCK_WORDS`` words. The mix is a row of output shards of equal size. Each shard takes from every
-source the whole part of its expected number of blocks, and the slots left over go to sources by a
-multinomial draw on the fractional parts, which keeps every source near its target. The n-th slot of
+``BLOCK_WORDS`` words. The mix is a row of output shards of equal size. Every source gets the whole
+part of its expected number of blocks, dealt evenly to the shards, and the slots left over go to sources
+by a multinomial draw on the fractional parts, which keeps every source near its target. The n-th slot of
 a source holds block p(n) of its stream, where p is a pseudorandom permutation of the block numbers
 with a new key for each pass over the source. Joining on the block number gives the documents.
 
@@ -74,45 +74,41 @@ def _uniform(*key: Column) -> Column:
 
 def _slots(sources: DataFrame, seed: int) -> DataFrame:
     """``place, blocks, shard, nth``: the slots of all shards, numbered within each source from 0."""
-    total = sources.agg(F.sum("target").alias("words"), F.count("*").alias("sources")).first()
-    slots = -(-int(total.words or 0) // BLOCK_WORDS)
-    if not slots:
-        return sources.limit(0).select("place", F.lit(0).cast("long").alias("blocks"), F.lit(0).alias("shard"), F.lit(0).cast("long").alias("nth"))
-    shards = -(-slots // SHARD_SLOTS)
-    per_shard = slots / shards
-    everything, by_place = Window.partitionBy(), Window.partitionBy().orderBy("place")
-    shared = sources.where("target > 0").select(
-        "place",
-        F.ceil(F.col("source_size") / BLOCK_WORDS).alias("blocks"),
-        (F.col("target") / total.words * per_shard).alias("expected"),
-    ).withColumn("whole", F.floor("expected")).withColumn("part", F.col("expected") - F.col("whole"))
+    by_place = Window.partitionBy().orderBy("place")
+    # The last block of a source is not full, so a slot counts by the source's mean block length.
+    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    expected = F.round(F.col("target") * F.col("blocks") / F.col("source_size"), 6)
     shared = cut_lineage(
-        shared.withColumn("high", F.sum("part").over(by_place))
-        .withColumn("low", F.col("high") - F.col("part"))
-        .withColumn("open", F.sum("part").over(everything))
+        sources.where("target > 0").select("place", blocks.alias("blocks"), "target", "source_size")
+        .select("place", "blocks", expected.alias("expected"))
+        .withColumn("whole", F.floor("expected")).withColumn("part", F.col("expected") - F.col("whole"))
+        .withColumn("begin", F.sum("whole").over(by_place) - F.col("whole"))
+        .withColumn("high", F.sum("part").over(by_place))
+        .withColumn("low", F.lag("high", 1, 0.0).over(by_place))
     )
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    total = shared.agg(F.sum("whole").alias("whole"), F.max("high").alias("open")).first()
+    whole_slots, open_slots = total.whole or 0, round(total.open or 0)
+    shards = max(1, -(-(whole_slots + open_slots) // SHARD_SLOTS))
+    # All slots are dealt to the shards in turn, so each shard has its share of every source.
     whole = (
-        shared.where("whole > 0").select("*", every_shard.alias("shard")).repartition(shards, "place", "shard")
-        .select("place", "blocks", "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("whole") - 1)).alias("k"), "whole")
-        .select("place", "blocks", "shard", (F.col("shard") * F.col("whole") + F.col("k")).alias("nth"))
+        shared.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")).repartition(shards, "place", "shard")
+        .withColumn("first", F.pmod(F.col("shard") - F.col("begin"), F.lit(shards)).cast("long"))
+        .select("place", "blocks", "shard", F.explode(F.when(F.col("first") < F.col("whole"), F.sequence("first", F.col("whole") - 1, F.lit(shards).cast("long")))).alias("nth"))
     )
-    # The multinomial draws: points on a line where each source covers its fractional part, matched by unit cells.
-    open_slots = shared.agg(F.max(F.round("open")).cast("int")).first()[0] or 0
     if not open_slots:
         return whole
+    # The multinomial draws: points on a line where each source covers its fractional part, matched by unit cells.
     draws = (
-        sources.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), F.explode(F.sequence(F.lit(1), F.lit(open_slots))).alias("draw"))
-        .withColumn("point", _uniform(F.lit(seed), F.col("shard"), F.col("draw")))
+        sources.sparkSession.range(open_slots).withColumnRenamed("id", "draw")
+        .withColumn("point", _uniform(F.lit(seed), F.col("draw")) * F.lit(total.open)).withColumn("cell", F.floor("point"))
     )
     cells = shared.where("part > 0").withColumn("cell", F.explode(F.sequence(F.floor("low"), F.floor("high"))))
-    point = F.col("point") * open_slots
     drawn = (
-        draws.withColumn("point", point).withColumn("cell", F.floor("point"))
-        .join(cells, "cell").where("point >= low AND point < high")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("place").orderBy("shard", "draw")) - 1)
+        draws.join(cells, "cell").where("point >= low AND point < high")
+        .withColumn("turn", F.row_number().over(Window.partitionBy("place").orderBy("draw")) - 1)
     )
-    return whole.unionByName(drawn.select("place", "blocks", "shard", (shards * F.col("whole") + F.col("turn")).alias("nth")))
+    shard = F.pmod(F.col("draw") + whole_slots, F.lit(shards)).cast("int")
+    return whole.unionByName(drawn.select("place", "blocks", shard.alias("shard"), (F.col("whole") + F.col("turn")).alias("nth")))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED) -> tuple[DataFrame, DataFrame]:

@@ -73,6 +73,18 @@ def test_mix_reaches_its_targets_and_repeats_exactly(spark):
     assert mixing.mixed_texts(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shard_slots", [mixing.SHARD_SLOTS, 50])
+def test_small_sources_reach_their_targets(spark, monkeypatch, shard_slots):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", shard_slots)
+    sizes = {"a": 20, "b": 130, "c": 20_000, "d": 20_000}
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    _, mix = mixing.mix_sources(docs)
+    taken = {r.id: r.n for r in mix.groupBy("id").agg(F.sum("n_words").alias("n")).collect()}
+    assert taken[0] == 40 and taken[1] == 260
+    shards = [r["count"] for r in mix.select("shard", "place", "nth").distinct().groupBy("shard").count().collect()]
+    assert max(shards) <= shard_slots and max(shards) - min(shards) <= 1
+
+
 def test_mixed_texts_are_unbroken_passages(spark):
     rows = [(i, " ".join(f"{i}_{n}" for n in range(1000)), "abc"[i % 3]) for i in range(30)]
     texts = [r.text.split() for r in mixing.mixed_texts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
