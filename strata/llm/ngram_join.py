@@ -278,8 +278,15 @@ def document_links(spark, root: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without all but the kept document of each near-duplicate group.
 
-    Of rows that repeat an id one stays. Rows without an id take no part and all stay.
+    Rows that repeat an id stay if their texts are no near duplicates. Rows without an id take no part
+    and all stay.
     """
-    kept = ngram_jaccard_join(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept"))
-    one = docs.join(kept, F.col(id_col).cast("long") == F.col("_kept")).drop("_kept").dropDuplicates([id_col])
+    key = F.xxhash64(id_col, text_col)
+    known = docs.where(F.col(id_col).isNotNull()).withColumn("_key", key)
+    groups = ngram_jaccard_join(known, "_key", text_col).select("_key", "component_id").distinct()
+    kept = (
+        groups.join(known.select("_key", F.col(id_col).alias("_id")).distinct(), "_key")
+        .groupBy("component_id").agg(F.min(F.struct("_id", "_key")).alias("_first")).select("_first._key")
+    )
+    one = known.join(kept, "_key").dropDuplicates(["_key", id_col]).drop("_key")
     return one.unionByName(docs.where(F.col(id_col).isNull()))

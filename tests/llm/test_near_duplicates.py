@@ -85,6 +85,13 @@ def test_ngram_join_of_repeated_null_and_no_rows(spark):
     assert ngram_join.ngram_jaccard_join(frame.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_and_unlike_texts_under_one_id_all_do(spark):
+    near = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "one text of its own"), (1, "quite another text here"), (4, near), (3, near + " end"), (5, near), (3, near + " end"), (6, None), (None, near)]
+    got = ngram_join.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[1], rows[3], rows[6], rows[7]], key=str)
+
+
 def test_bayesian_pruning_keeps_pairs_at_the_threshold():
     needed = ngram_join.least_matches(0.8)
     rng = np.random.default_rng(0)
