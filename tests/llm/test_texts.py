@@ -134,6 +134,15 @@ def test_packing_keeps_clusters_apart(spark, tmp_path):
     assert len(set(bins)) == len(bins) == 6
 
 
+def test_bins_hold_no_more_of_a_source_than_its_lanes():
+    rng = np.random.default_rng(1)
+    sizes, sources = rng.integers(1, 200, 2000), np.minimum(rng.integers(0, 12, 2000), 8)
+    bins = packing.best_fit(sizes, sources, np.arange(2000), 1000)
+    lanes = np.ceil(np.bincount(sources) / 2000 * 1000 * 2000 / sizes.sum())
+    for source, most in enumerate(lanes):
+        assert np.bincount(bins[sources == source]).max() <= max(1, most)
+
+
 def test_license_statements_are_found_anywhere(spark):
     filler = "plain words that say nothing of note "
     rows = [(i, filler * 3 + text + " " + filler * 40) for i, (_, text) in enumerate(licenses.TEMPLATES)]
