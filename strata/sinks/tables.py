@@ -57,6 +57,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the output of one micro-batch under its id; a batch that runs again replaces its own output."""
+    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+
+
 class StagingCopy:
     """A staging table this process writes and is responsible for dropping after use."""
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from strata.plans import ingest
 from strata.sources import file_drops as drops
+from strata.streaming import store_files
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 1, 2, 3, 0, tzinfo=UTC)
@@ -47,6 +48,55 @@ def test_csv_and_json_rules(spark):
     }
 
 
+def test_no_line_can_stop_the_others(spark):
+    """Very long made-up lines of signs that parsers treat specially."""
+    good = "TX1,2025-01-01T10:00:00Z,C1,SMB,CL,S1,1,1.5,"
+    odd = {
+        "a.csv": ['"' * 100_000, "," * 100_000, '",' * 60_000, '"open,' + good, "\\" * 50_000, "x" * 1_000_000],
+        "b.jsonl": ["[" * 100_000, '{"a":' * 50_000, '"' * 100_000, "{" + " " * 100_000],
+    }
+    rows = [(path, i + 2, line, T0) for path, lines in odd.items() for i, line in enumerate(lines)]
+    rows += [("a.csv", 100, good + '"Store ""7"", Mall"', T0), ("a.csv", 101, good + "Store" + "7" * 100_000, T0)]
+    parsed = drops.parse_lines(frame(spark, rows))
+    assert {(r.file_path, r.line_no, r.reason) for r in drops.rejected_lines(parsed).collect()} == {
+        (path, i + 2, "malformed") for path, lines in odd.items() for i in range(len(lines))
+    }
+    assert {r.line_no: r.store[:15] for r in drops.good_lines(parsed).collect()} == {100: 'Store "7", Mall', 101: "Store7777777777"}
+
+
+def test_files_are_read_once_across_a_restart(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    (landing / "2025-01-01").mkdir(parents=True)
+    csv = lambda *ids: (HEADER + "\r\n" + "".join(f"{i},2025-01-01T10:00:00Z,C1,SMB,CL,S1,1,1.5,Store\r\n" for i in ids)).encode()
+
+    def load():
+        store_files.start_load(store_files.read_files(spark, str(landing)), out).awaitTermination()
+        bad = spark.read.parquet(f"{out}/dead_letters")
+        return (
+            sorted((r.file_path[-5:], r.line_no, r.transaction_id) for r in store_files.read_lines(spark, out).collect()),
+            sorted((r.file_path[-7:], r.line_no, r.reason) for r in bad.collect()),
+        )
+
+    (landing / "2025-01-01" / "a.csv").write_bytes(csv("TX1", "TX2") + b"short,line\r\n")
+    first = load()
+    assert first == ([("a.csv", 2, "TX1"), ("a.csv", 3, "TX2")], [("1/a.csv", 4, "malformed")])
+    assert load() == first
+    (landing / "b.csv").write_bytes(csv("TX3"))
+    (landing / "c.jsonl").write_text('{"transaction_id": "TX4", "timestamp": "2025-01-01T10:00:00Z"}\n{"transaction')
+    lines, bad = load()
+    assert lines == [*first[0], ("b.csv", 2, "TX3"), ("jsonl", 1, "TX4")]
+    assert bad == [("1/a.csv", 4, "malformed"), ("c.jsonl", 2, "malformed")]
+
+
+def test_a_path_delivered_again_later_is_passed_over(spark, tmp_path):
+    line = "{},2025-01-01T10:00:00Z,C1,SMB,CL,S1,1,1.5,Store"
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    for day, tx in enumerate(("TX1", "TX2")):
+        frame(spark, [("a.csv", 1, line.format(tx), T0 + dt.timedelta(days=day)), (f"b{day}.csv", 1, line.format("TX9"), T0)]).write.mode("append").parquet(landed)
+        store_files.start_load(store_files.read_landed_lines(spark, landed), out).awaitTermination()
+    assert {(r.file_path, r.transaction_id) for r in store_files.read_lines(spark, out).collect()} == {("a.csv", "TX1"), ("b0.csv", "TX9"), ("b1.csv", "TX9")}
+
+
 def test_each_file_processed_once(spark, sf001):
     lines = ingest.file_drop_ingest(spark, sf001)
     parsed = drops.parse_lines(spark.read.parquet(f"{sf001}/file_drops.parquet"))
