@@ -1,7 +1,7 @@
 """Vector expressions that stay inside the JVM (no Python round trip).
 
 Embeddings are ``array<double>``. A vector is *searchable* when it is non-NULL, has no NULL
-element and a non-zero norm; cosine distance is ``1 - a.b / (|a| |b|)``.
+element and a norm that is a positive finite number (so none with NaN or infinite elements); cosine distance is ``1 - a.b / (|a| |b|)``.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ def norm(a: str | Column) -> Column:
 
 
 def searchable(a: str | Column) -> Column:
-    """True for a non-NULL vector whose norm is a positive number."""
+    """True for a non-NULL vector whose norm is a positive finite number (NaN counts as above infinity)."""
     n = norm(a)
-    return _col(a).isNotNull() & n.isNotNull() & (n > 0)
+    return _col(a).isNotNull() & n.isNotNull() & (n > 0) & (n < float("inf"))
 
 
 def cosine_distance(a: str | Column, b: str | Column) -> Column:

@@ -3,8 +3,11 @@
 Both sides are dealt into blocks of bounded size on the executors, and one task compares a query
 block with a corpus block: a NumPy kernel keeps only the best ``k`` candidates per query (ties at the
 cut included), so no pair table is ever materialised. A final window over the query key
-(``row_number() <= k``) merges the winners of the blocks. No vector passes through the driver, and
-the plan is the same for any number of blocks.
+(``row_number() <= k``) merges the winners of the blocks.
+
+Blocks are made of nearby vectors (``vector_cells``). Every query is first compared with its own cell; the
+``k``-th best distance found there bounds how far it must look, and blocks that lie beyond are never
+compared. Apart from the pivots of the cells no vector passes through the driver.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from pyspark.sql import types as T
 
 from strata.functions.encoder import HashingEncoder
 from strata.functions.vectors import searchable
+from strata.operators import vector_cells
 from strata.operators.questions import embed_questions
-from strata.session import ship_library
+from strata.session import cut_lineage, ship_library
 
 DEFAULT_BLOCK_BYTES = 8 * 1024 * 1024
 # Distances are ranked after rounding to this many decimals so that bit-level noise between
@@ -90,6 +94,27 @@ def _topk_kernel(k: int, corpus_cols: list[str], tie_cols: list[str], self_key:
     return run
 
 
+def _compared(queries: DataFrame, corpus: DataFrame, pairs: list[tuple[int, int, int, int]], corpus_cols: list[str], kernel, schema) -> DataFrame:
+    """The best candidates of all ``pairs`` of a query cell and a corpus cell, each dealt into so many blocks."""
+    # At most MOST_CELLS squared rows; each join has a table of its own.
+    table = lambda: F.broadcast(queries.sparkSession.createDataFrame(pairs, "_i int, _j int, _ni int, _nj int"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = lambda n, *cols: F.pmod(F.xxhash64(*cols), F.col(n)).cast("int")
+    tile = ["_i", "_j", "_pi", "_pj"]
+    q = queries.join(table(), F.col("_cell") == F.col("_i")).withColumn("_pi", dealt("_ni", "_q")).withColumn("_pj", every("_nj"))
+    c = corpus.join(table(), F.col("_cell") == F.col("_j")).withColumn("_pj", dealt("_nj", "_cv", *corpus_cols)).withColumn("_pi", every("_ni"))
+    spare = ["_cell", "_off", "_ni", "_nj"]
+    return q.drop(*spare).groupBy(*tile).cogroup(c.drop(*spare).groupBy(*tile)).applyInPandas(kernel, schema)
+
+
+def _reach(queries: DataFrame, found: DataFrame, k: int) -> dict[int, float]:
+    """Per query cell the greatest ``k``-th best distance found so far; infinite where a query has fewer."""
+    nearest = F.slice(F.sort_array(F.collect_list("distance")), 1, k)  # k of each block of one cell
+    kth = found.groupBy("_q").agg(nearest.alias("_d")).select("_q", F.when(F.size("_d") == k, F.element_at("_d", -1)).alias("_kth"))
+    far = F.max(F.coalesce("_kth", F.lit(float("inf"))))
+    return {r["_cell"]: r["far"] for r in queries.select("_q", "_cell").join(kth, "_q", "left").groupBy("_cell").agg(far.alias("far")).collect()}
+
+
 def exact_topk(
     queries: DataFrame,
     corpus: DataFrame,
@@ -129,18 +154,32 @@ def exact_topk(
     # A single whole-number key serves as it is; others are hashed to one long.
     whole = len(query_cols) == 1 and isinstance(q.schema[query_cols[0]].dataType, (T.LongType, T.IntegerType))
     q = q.withColumn("_q", F.col(query_cols[0]).cast("long") if whole else F.xxhash64(*query_cols))
-
-    def blocks(side: DataFrame, vec: str) -> int:
-        return max(1, math.ceil((side.agg(F.sum(F.size(vec) * 8 + 256)).first()[0] or 0) / max_block_bytes))
-
-    n_query, n_corpus = blocks(q, "_qv"), blocks(c, "_cv")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt = lambda n, *cols: F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int")
-    own = ["_self"] if self_key else []
-    query_tiles = q.select("_q", "_qv", *own, dealt(n_query, "_q").alias("_i")).withColumn("_j", every(n_corpus))
-    corpus_tiles = c.withColumn("_j", dealt(n_corpus, "_cv", *corpus_cols)).withColumn("_i", every(n_query))
     kernel = _topk_kernel(k, corpus_cols, tie_cols, bool(self_key), max_cells, found_schema.fieldNames())
-    found = query_tiles.groupBy("_i", "_j").cogroup(corpus_tiles.groupBy("_i", "_j")).applyInPandas(kernel, found_schema)
+    own = ["_self"] if self_key else []
+    sides = (q.select("_q", "_qv", *own), c)
+    compare = lambda pairs: _compared(*sides, pairs, corpus_cols, kernel, found_schema)
+
+    size = lambda side, vec: side.agg(F.sum(F.size(vec) * 8 + 256)).first()[0] or 0
+    n_query, n_corpus = (max(1, math.ceil(size(side, vec) / max_block_bytes)) for side, vec in zip(sides, ("_qv", "_cv")))
+    if n_corpus == 1:
+        sides = tuple(side.withColumn("_cell", F.lit(0)) for side in sides)
+        found = compare([(0, 0, n_query, 1)])
+    else:
+        pivots = vector_cells.choose_pivots(c, "_cv", n_corpus)
+        sides = tuple(cut_lineage(vector_cells.assign_cells(side, vec, pivots)) for side, vec in zip(sides, ("_qv", "_cv")))
+        stats = [
+            {r["_cell"]: r for r in side.groupBy("_cell").agg(F.max("_off").alias("radius"), F.sum(F.size(vec) * 8 + 256).alias("bytes")).collect()}
+            for side, vec in zip(sides, ("_qv", "_cv"))
+        ]
+        parts = [{cell: math.ceil(r["bytes"] / max_block_bytes) for cell, r in side.items()} for side in stats]
+        sized = lambda pairs: [(i, j, parts[0][i], parts[1][j]) for i, j in pairs]
+        home = [(i, i) for i in stats[0].keys() & stats[1].keys()]
+        found = cut_lineage(compare(sized(home)))
+        reach = _reach(sides[0], found, k)
+        radius = [{cell: r["radius"] for cell, r in side.items()} for side in stats]
+        away = [pair for pair in vector_cells.cell_pairs(pivots, *radius, reach) if pair[0] != pair[1]]
+        if away:
+            found = found.unionByName(compare(sized(away)))
     w = Window.partitionBy("_q").orderBy(F.col("_rkey"), *[F.col(t).asc_nulls_first() for t in tie_cols])
     ranked = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.join(q.select("_q", *query_cols), "_q").select(
