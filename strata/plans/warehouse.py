@@ -162,10 +162,12 @@ def typed_line_load(spark: SparkSession, root: str) -> DataFrame:
     tables.ensure_table(spark, target, LINE_SCHEMA)
     batch = merge.typed_lines(read_table(spark, root, "txn_staging"))
     staging = tables.StagingCopy(spark, out)
-    staged = staging.write(batch)
-    if not staged.isEmpty():
-        tables.append(staged, target)
-    staging.drop()
+    try:
+        staged = staging.write(batch)
+        if not staged.isEmpty():
+            tables.append(staged, target)
+    finally:
+        staging.drop()
     return spark.read.schema(LINE_SCHEMA).parquet(target)
 
 
