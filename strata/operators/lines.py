@@ -131,13 +131,11 @@ def customer_staging_build(lines: DataFrame) -> DataFrame:
 def line_quality_rules(codes: DataFrame) -> list[tuple[str, F.Column]]:
     """The quality rules in order; item rules hold trivially for itemless lines."""
     itemless = F.col("item_sku").isNull()
-    return [
-        ("has_customer", F.col("customer_id").isNotNull()),
-        ("has_timestamp", F.col("timestamp").isNotNull()),
-        ("known_country", F.col("_code").isNotNull()),
-        ("positive_qty", itemless | (F.col("item_qty") > 0)),
-        ("priced", itemless | (F.col("item_unit_price") >= 0)),
+    tests = [
+        F.col("customer_id").isNotNull(), F.col("timestamp").isNotNull(), F.col("_code").isNotNull(),
+        itemless | (F.col("item_qty") > 0), itemless | (F.col("item_unit_price") >= 0),
     ]
+    return list(zip(QUALITY_RULES, tests))
 
 
 def line_quality_split(lines: DataFrame, regions: DataFrame) -> DataFrame:
@@ -149,4 +147,5 @@ def line_quality_split(lines: DataFrame, regions: DataFrame) -> DataFrame:
     ).withColumn("valid", F.size("failed") == 0)
 
 
+QUALITY_RULES = ["has_customer", "has_timestamp", "known_country", "positive_qty", "priced"]
 QUALITY_COLUMNS = ["transaction_id", "item_sku", "ingested_at", "failed", "valid"]

@@ -9,6 +9,7 @@ extra (customer, order) aggregation level, which spreads a hot customer's orders
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -328,9 +329,6 @@ def current_segment_totals(fact: DataFrame, current_customers: DataFrame) -> Dat
     )
 
 
-FACT_LAYOUT_SORT = ["sale_date", "region_id", "customer_segment"]
-
-
 def fact_sales_build(lines: DataFrame, regions: DataFrame, run_ts, freeze: bool = False) -> tuple[DataFrame, DataFrame]:
     """Sales fact rows from warehouse lines, and the rows quarantined for a NULL required column.
 
@@ -372,14 +370,39 @@ def fact_sales_build(lines: DataFrame, regions: DataFrame, run_ts, freeze: bool
     return fact, quarantined
 
 
+CURVE_BITS = 8
+
+
+def _curve_rank(fact: DataFrame, column: str) -> DataFrame:
+    """``_value, _rank``: each value's place in order, spread over ``CURVE_BITS`` bits."""
+    values = fact.select(F.col(column).alias("_value")).distinct()
+    ordered = values.withColumn("_share", F.percent_rank().over(Window.orderBy("_value")))
+    return ordered.select("_value", F.floor(F.col("_share") * (2**CURVE_BITS - 1)).cast("long").alias("_rank"))
+
+
+def on_curve(fact: DataFrame, columns: tuple[str, str] = ("region_id", "customer_segment")) -> DataFrame:
+    """``fact`` with ``_curve``, its place on a Z-order curve over two columns of few distinct values.
+
+    The bits of both ranks alternate, so neighbours on the curve are near in both columns.
+    """
+    out = fact
+    for column in columns:
+        ranks = _curve_rank(fact, column).toDF(f"_value_{column}", f"_rank_{column}")
+        out = out.join(ranks, F.col(column).eqNullSafe(F.col(f"_value_{column}")), "left").drop(f"_value_{column}")
+    bit = lambda column, i: F.shiftleft(F.shiftright(F.col(f"_rank_{column}"), i).bitwiseAND(F.lit(1)), 2 * i + columns.index(column))
+    bits = [bit(column, i) for i in range(CURVE_BITS) for column in columns]
+    return out.withColumn("_curve", reduce(lambda a, b: a + b, bits)).drop(*[f"_rank_{column}" for column in columns])
+
+
 def fact_layout(fact: DataFrame) -> DataFrame:
-    """Rows arranged for a ``sale_date``-partitioned write with files sorted by region and segment.
+    """Rows arranged for a ``sale_date``-partitioned write whose files each hold few regions and few segments.
 
-    Range partitioning on the sort key and the sale spreads a hot day, region and segment over several
-    tasks; each task's
-    rows are sorted so every file has tight region/segment statistics for skipping.
+    Within a day rows follow a Z-order curve, so that a filter on the segment alone skips files as well as one on the
+    region. Range partitioning on the curve and the sale spreads a hot day, region and segment over several tasks.
+    Inside a file rows are sorted by region and segment.
     """
-    return fact.repartitionByRange(*FACT_LAYOUT_SORT, "sale_id").sortWithinPartitions(*FACT_LAYOUT_SORT)
+    dealt = on_curve(fact).repartitionByRange("sale_date", "_curve", "sale_id").drop("_curve")
+    return dealt.sortWithinPartitions("sale_date", "region_id", "customer_segment")
 
 
 def enforce_not_null(fact: DataFrame) -> DataFrame:

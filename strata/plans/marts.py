@@ -10,8 +10,9 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.operators import marts, scd2
+from strata.operators import active_customers, marts, scd2
 from strata.operators.lines import customer_staging_build
 from strata.plans.ingest import transaction_ingest
 from strata.schemas import DIM_SCHEMA, FACT_SCHEMA
@@ -233,6 +234,32 @@ def approx_distinct_customers_daily(spark: SparkSession, root: str) -> DataFrame
     return marts.approx_distinct_customers_daily(_fact(spark, root))
 
 
+def rolling_active_customers(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Approximate customers active in the last 28 days, by day and region, from summaries kept at ``location``.
+
+    Each call adds the sales of the fact table to the summaries and writes their next state to a folder of its own.
+    """
+    location = location or new_output_dir(spark, "customer_summaries")
+    states = f"{location}/summaries"
+    kept = spark.createDataFrame([], active_customers.SUMMARY_SCHEMA)
+    last = -1
+    if tables.table_exists(spark, states):
+        stored = spark.read.schema(f"{active_customers.SUMMARY_SCHEMA}, batch_id bigint").parquet(states)
+        last = stored.agg(F.max("batch_id")).first()[0]
+        kept = stored.where(F.col("batch_id") == last).drop("batch_id")
+    tables.write_batch(active_customers.merge_summaries(kept, _fact(spark, root)), states, last + 1)
+    current = spark.read.schema(active_customers.SUMMARY_SCHEMA).parquet(f"{states}/batch_id={last + 1}")
+    return active_customers.rolling_customers(current)
+
+
+#: The exact numbers that the summaries approximate.
+ROLLING_ACTIVE_CUSTOMERS_SQL = """
+WITH d AS (SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS day FROM fact_lines)
+SELECT day, region_id, count(DISTINCT customer_id) AS customers
+FROM d JOIN fact_lines ON sale_date BETWEEN day - INTERVAL 27 DAY AND day GROUP BY ALL
+"""
+
+
 def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate line-revenue quantiles per region and segment."""
     return marts.approx_revenue_quantiles(_fact(spark, root))

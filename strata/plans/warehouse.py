@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators import lines as ln
-from strata.operators import merge, scd2
+from strata.operators import merge, quality, scd2
 from strata.schemas import DIM_SCHEMA, LINE_SCHEMA
 from strata.session import new_output_dir
 from strata.sinks import tables
@@ -126,12 +127,16 @@ WHERE rn = 1
 """
 
 
-def line_quality_split(spark: SparkSession, root: str) -> DataFrame:
-    """Quality gate over the warehouse lines; invalid rows are also written to a dead-letter table."""
+def line_quality_split(spark: SparkSession, root: str, most_failed: float = 1.0) -> DataFrame:
+    """Quality gate over the warehouse lines, written in one pass: valid lines and dead letters, each in a folder of its own.
+
+    The load stops if more than ``most_failed`` of the lines are invalid.
+    """
+    out = new_output_dir(spark, "line_quality")
     checked = ln.line_quality_split(_lines(spark, root), read_table(spark, root, "country_regions"))
-    dead = new_output_dir(spark, "line_dead_letters")
-    tables.write_state(checked.where(~F.col("valid")), dead)
-    return checked.select(*ln.QUALITY_COLUMNS)
+    quality.write_gated(checked.drop("valid"), out, ln.QUALITY_RULES, most_failed)
+    schema = T.StructType([*checked.drop("valid").schema.fields, T.StructField("valid", T.BooleanType())])
+    return spark.read.schema(schema).parquet(out).select(*ln.QUALITY_COLUMNS)
 
 
 LINE_QUALITY_SPLIT_SQL = """

@@ -89,6 +89,30 @@ def test_fact_files_sorted_within_dates(spark, sf001):
     assert all(rows == sorted(rows) for rows in by_file.values())
 
 
+def test_a_filter_on_either_column_skips_files(spark, tmp_path):
+    """Files that may hold a value, by their least and greatest values, as a reader of their statistics sees them."""
+    from pyspark.sql import functions as F
+    from strata.operators import marts
+
+    fact = spark.range(64_000).select(
+        F.lit("2025-01-01").cast("date").alias("sale_date"), F.pmod(F.xxhash64("id"), F.lit(16)).alias("region_id"),
+        F.concat(F.lit("S"), F.lpad(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(16)).cast("string"), 2, "0")).alias("customer_segment"), F.col("id").cast("string").alias("sale_id"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        marts.fact_layout(fact).write.partitionBy("sale_date").parquet(f"{tmp_path}/fact")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    files = spark.read.parquet(f"{tmp_path}/fact").groupBy(F.col("_metadata.file_path")).agg(
+        *[f(c).alias(f"{name}_{c}") for c in ("region_id", "customer_segment") for name, f in (("lo", F.min), ("hi", F.max))]
+    ).collect()
+    assert len(files) == 16
+    for column, value in (("region_id", 5), ("customer_segment", "S05")):
+        assert sum(f[f"lo_{column}"] <= value <= f[f"hi_{column}"] for f in files) <= 8
+
+
 def test_not_null_enforced_on_write(spark):
     from pyspark.errors import PySparkException
     from strata.operators import marts
