@@ -24,7 +24,9 @@ from strata.sources.tables import read_table
 PATH_BUCKETS, WORD_BUCKETS = 1 << 14, 512
 WIDTH, HIDDEN = 16, 16
 STATS = 4
-PAGES, EPOCHS, BATCH = 900, 14, 30
+PAGES, EPOCHS, BATCH = 1500, 20, 30
+#: Raw score from which a block counts as the article's: to lose a part of it is worse than to keep a stray line.
+LEAST_SCORE = -1.0
 PADDED_BLOCKS = 1 << 14
 
 #: Names that pages give to the parts around an article, and to the article itself.
@@ -41,6 +43,9 @@ PHRASES = (
     "share this page", "read more", "related articles", "terms of use and privacy policy", "advertisement", "leave a reply",
     "accept all cookies", "back to top", "contact us", "reply", "posted by a reader", "skip to content",
 )
+#: What stands at the end of a page, and above readers' comments, also where no name tells.
+CLOSING = ("copyright {} {}", "© {} {}", "{1} {0} all rights reserved", "© {} {} all rights reserved", "powered by {1}", "imprint privacy {1}")
+COMMENT_HEADS = ("Comments", "{} comments", "Comments ({})", "Reader comments", "Leave a comment", "Join the discussion", "Discussion", "Responses", "Leave a reply")
 _COMMON = " ".join(PHRASES).split()
 _MARK = ""
 
@@ -71,22 +76,37 @@ def made_page(rng: np.random.Generator) -> str:
             inner = pick(("", "<h3>" + words(2) + "</h3>")) + inner
         return named(pick(AROUND), inner)
 
+    def closing() -> str:
+        said = pick(CLOSING).format(int(rng.integers(1995, 2035)), words(int(rng.integers(1, 4))).title())
+        tag = pick(("div", "div", "small", "section"))
+        return f"<{tag}>{said}</{tag}>" + (f"<div>{words(int(rng.integers(1, 5)))}</div>" if rng.random() < 0.2 else "")
+
+    def comments() -> str:
+        head, tag = pick(COMMENT_HEADS).format(int(rng.integers(0, 300))), pick(("h2", "h3", "h4"))
+        said = "".join(f"<{t}>{words(int(rng.integers(2, 40)))}</{t}>" for t in [pick(("p", "li", "div"))] * int(rng.integers(1, 6)))
+        head = f"<{tag}>{head}</{tag}>"
+        name = pick(("comments", "comment-list", "comment", "replies", "responses"))
+        return head + named(name, said) if rng.random() < 0.5 else named(name, head + said)
+
     def article() -> str:
         parts = [f"<h1>{_MARK}{words(int(rng.integers(2, 12)))}</h1>"] if rng.random() < 0.8 else []
-        for _ in range(int(rng.integers(1, 12))):
-            size = int(rng.integers(1, 20)) if rng.random() < 0.5 else int(rng.integers(8, 90))
+        for _ in range(int(rng.integers(1, 12) if rng.random() < 0.95 else rng.integers(12, 70))):
+            size = int(rng.integers(1, pick((4, 20)))) if rng.random() < 0.55 else int(rng.integers(8, 90))
             tag = pick(("p", "p", "p", "p", "p", "h2", "blockquote", "li", "div", "pre", "td"))
-            text = _MARK + words(size)
+            text = _MARK + (words(size) if rng.random() < 0.95 else pick(PHRASES))
             if rng.random() < 0.2:
                 text += f' <a href="#">{words(2)}</a> ' + words(3)
             inner = f"<{tag}>{text}</{tag}>"
             parts.append({"li": f"<ul>{inner}</ul>", "td": f"<table><tr>{inner}</tr></table>"}.get(tag, inner))
             if rng.random() < 0.06:
                 parts.append(around())
+        if rng.random() < 0.15:
+            parts.append(comments())
         return named(pick(ARTICLE), "".join(parts))
 
     before, after = ("".join(around() for _ in range(int(rng.integers(0, 4)))) for _ in range(2))
-    page = before + (article() if rng.random() < 0.97 else "") + after
+    page = before + (article() if rng.random() < 0.97 else "") + (comments() if rng.random() < 0.1 else "") + after
+    page += closing() if rng.random() < 0.3 else ""
     return f"<body>{named(pick(WRAPPERS), page) if rng.random() < 0.4 else page}</body>"
 
 
@@ -207,7 +227,7 @@ class BlockLabeller:
             features = Features([pages[i] for i in group])
             raw, live, *_ = self.forward(features.inputs(self.values[0]), features.lengths)
             for i, scores in zip(group, np.split(raw.T[live.T], np.cumsum(features.lengths)[:-1])):
-                out[i] = scores > 0
+                out[i] = scores > LEAST_SCORE
         return out
 
 

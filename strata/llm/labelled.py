@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,11 +13,16 @@ from strata.llm.words import slices
 from strata.session import ship_library
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, learn_from: Column, id_col: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
+#: Most characters that a sample takes from all texts of a class; a text with more than a fiftieth of them is passed over.
+CLASS_CHARS = 25_000_000
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, learn_from: Column, id_col: str = "doc_id", keep: tuple[str, ...] = (), class_chars: int = CLASS_CHARS) -> DataFrame:
     """``text, label`` (and the columns ``keep``) of at most ``per_class`` documents of each class (0, 1), chosen by a hash of the id.
 
     Only ids where ``learn_from`` holds are used. An id labelled more than once counts as 1 if any
-    label is. The ids are chosen first, so only the chosen texts move.
+    label is. The ids are chosen first, so only the chosen texts move. ``class_chars`` bounds the sample whatever
+    the length of its texts.
     """
     known = (
         labels.where(learn_from & F.col(label_col).isin(0, 1))
@@ -30,7 +35,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
         .unionByName(known.where("label = 0").orderBy(order, "_id").limit(per_class))
     )
     texts = docs.select(F.col(id_col).alias("_id"), "text", *keep)
-    return texts.join(F.broadcast(chosen), "_id").select("text", *keep, "label")  # at most 2 * per_class ids
+    size = F.coalesce(F.length("text"), F.lit(0))
+    found = texts.join(F.broadcast(chosen), "_id").where(size <= class_chars // 50)  # at most 2 * per_class ids
+    taken = F.sum(size).over(Window.partitionBy("label").orderBy(order, "_id", "text"))
+    return found.withColumn("_taken", taken).where(F.col("_taken") <= class_chars).select("text", *keep, "label")
 
 
 def class_share(labels: DataFrame, label_col: str, learn_from: Column) -> float:

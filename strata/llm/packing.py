@@ -67,22 +67,22 @@ def best_fit(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capac
 
 def _pack(capacity: int):
     def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("_order", "ascending"), ("n_words", "ascending")])
+        table = table.sort_by([("_order", "ascending"), ("_words", "ascending")])
         codes = [np.unique(table[c].to_numpy(), return_inverse=True)[1] for c in ("_source", "_cluster")]
-        bins = best_fit(table["n_words"].to_numpy(), *codes, capacity)
+        bins = best_fit(table["_words"].to_numpy(), *codes, capacity)
         numbers = pa.array((table["_group"].to_numpy() << BIN_BITS) + bins, mask=bins < 0)
-        return table.drop_columns(["_group", "_order", "_source", "_cluster"]).append_column("bin", numbers)
+        return table.drop_columns(["_group", "_order", "_source", "_cluster"]).append_column("_bin", numbers)
 
     return pack
 
 
 def _grouped(pieces: DataFrame, source: Column, cluster: Column, capacity: int) -> DataFrame:
     groups = -(-pieces.count() // GROUP_ROWS) or 1
-    order = F.xxhash64(cluster, source, "piece", "_row")
+    order = F.xxhash64(cluster, source, "_piece", "_row")
     dealt = pieces.select(
         F.pmod(order, F.lit(groups)).alias("_group"), order.alias("_order"), F.xxhash64(source).alias("_source"), F.xxhash64(cluster).alias("_cluster"), "*"
     ).drop("_row")
-    out = dealt.drop("_group", "_order", "_source", "_cluster").schema.add("bin", "long")
+    out = dealt.drop("_group", "_order", "_source", "_cluster").schema.add("_bin", "long")
     return dealt.groupBy("_group").applyInArrow(_pack(capacity), out)
 
 
@@ -109,12 +109,12 @@ def pack_sizes(
         named = clusters.toDF("_i", "_named").groupBy("_i").agg(F.min("_named").alias("_named"))
         sized = sized.join(named, F.col(id_col) == F.col("_i"), "left").withColumn("_c", _cluster(F.col("_named"), F.col("_c"))).drop("_i", "_named")
     pieces = cut_lineage(
-        sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("_n") / capacity) - 1, F.lit(0)).cast("int"))))
-        .withColumn("start", F.col("piece").cast("long") * capacity)
-        .withColumn("n_words", F.least(F.col("_n") - F.col("start"), F.lit(capacity)))
+        sized.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("_n") / capacity) - 1, F.lit(0)).cast("int"))))
+        .withColumn("_start", F.col("_piece").cast("long") * capacity)
+        .withColumn("_words", F.least(F.col("_n") - F.col("_start"), F.lit(capacity)))
     )
     packed = _grouped(pieces, F.col("_s"), F.col("_c"), capacity)
-    return packed.select(id_col, "piece", "start", "n_words", "bin")
+    return packed.select(id_col, *[F.col(f"_{c}").alias(c) for c in ("piece", "start")], F.col("_words").alias("n_words"), F.col("_bin").alias("bin"))
 
 
 def pack_texts(
@@ -123,7 +123,8 @@ def pack_texts(
     """``docs`` cut to pieces of at most ``capacity`` words, with ``piece, n_words, bin`` added.
 
     Packs as ``pack_sizes`` does, with the duplicate clusters of ``cluster_col``, and carries each piece's
-    own text; a text that fits stays as it is.
+    own text; a text that fits stays as it is. A row may be a passage of a document: passages of one id are dealt out
+    by their texts. Where ``docs`` has a column of one of these names, the new one is called ``packed_`` and the name.
     """
     ship_library(docs.sparkSession)
     count = F.col("_n")
@@ -133,14 +134,15 @@ def pack_texts(
         lambda i: F.array_join(F.slice(F.col("_w"), i * capacity + 1, capacity), ""),
     )
     pieces = (
-        docs.withColumn("_n", word_count(text_col)).withColumn("_w", words).withColumn("_row", F.xxhash64(id_col))
+        docs.withColumn("_n", word_count(text_col)).withColumn("_w", words).withColumn("_row", F.xxhash64(id_col, text_col))
         .withColumn("_c", _cluster(F.col(cluster_col) if cluster_col else None, F.xxhash64(text_col)))
-        .select("*", F.posexplode(F.when(count > capacity, parts).otherwise(F.array(text_col))).alias("piece", "_part"))
-        .withColumn("n_words", F.least(count - F.col("piece") * capacity, F.lit(capacity)).cast("long"))
+        .select("*", F.posexplode(F.when(count > capacity, parts).otherwise(F.array(text_col))).alias("_piece", "_part"))
+        .withColumn("_words", F.least(count - F.col("_piece") * capacity, F.lit(capacity)).cast("long"))
         .withColumn(text_col, F.col("_part")).drop("_n", "_w", "_part")
     )
     packed = _grouped(cut_lineage(pieces), F.col(source_col), F.col("_c"), capacity)
-    return packed.select(*docs.columns, "piece", "n_words", "bin")
+    added = {"piece": "_piece", "n_words": "_words", "bin": "_bin"}
+    return packed.select(*docs.columns, *[F.col(c).alias(f"packed_{name}" if name in docs.columns else name) for name, c in added.items()])
 
 
 def document_bins(spark, root: str) -> DataFrame:

@@ -168,36 +168,44 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, label
     return fit(rows, counts, found["label"].to_numpy(), class_share(labels, label_col, learn_from))
 
 
-def language_thresholds(scored: DataFrame, lang_col: str = "lang", least: float = 0.3, most: float = 0.7) -> DataFrame:
+def language_thresholds(scored: DataFrame, toxic_share: float, lang_col: str = "lang", pull: float = 2.0) -> DataFrame:
     """``lang, threshold``: the score that parts the labelled texts of a language with fewest errors.
 
-    Reads ``score`` and ``label``. Scores count in hundredths, so each language's table is small
-    whatever the number of texts. Among equally good thresholds the one nearest 0.5 wins, and none
-    lies outside ``least`` to ``most``, which a few odd labels could otherwise reach.
+    Reads ``score`` and ``label`` of texts that the classifier has not learnt from. Errors count as often as in a table
+    of which ``toxic_share`` is toxic, whatever share of the sample is. A threshold far from 0.5 must save errors: at either
+    end it counts as ``pull`` errors more, so a few odd labels move it little and many move it anywhere.
+    Scores count in hundredths, so each language's table is small whatever the number of texts.
     """
-    step = F.col("step")
-    counts = scored.where("label IN (0, 1)").groupBy(F.col(lang_col).alias("lang"), F.floor(F.col("score") * 100).alias("cell")).agg(
+    step, known = F.col("step"), scored.where("label IN (0, 1)")
+    counts = known.groupBy(F.col(lang_col).alias("lang"), F.floor(F.col("score") * 100).alias("cell")).agg(
         F.count_if(F.col("label") == 1).alias("hits"), F.count_if(F.col("label") == 0).alias("clean")
     )
-    steps = counts.withColumn("step", F.explode(F.sequence(F.lit(round(least * 100)), F.lit(round(most * 100)))))
-    errors = steps.groupBy("lang", "step").agg(
-        F.sum(F.when(F.col("cell") < step, F.col("hits")).otherwise(F.col("clean"))).alias("errors")
-    )
-    return errors.groupBy("lang").agg((F.min_by("step", F.struct("errors", F.abs(step - 50), step)) / 100).alias("threshold"))
-
-
-def flag_toxic(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, lang_col: str = "lang") -> DataFrame:
-    """``docs`` with its ``score`` and ``toxic``, decided by the threshold of the document's language.
-
-    Languages without labelled texts, NULL among them, use 0.5. All other columns stay as they are.
+    total = counts.agg(F.sum("hits"), F.sum("clean")).first()
+    hits, clean = (n or 0 for n in total)
+    weigh = lambda column, share, n: F.col(column) * F.lit(share * (hits + clean) / max(n, 1))
+    steps = counts.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(99))))
+    wrong = F.when(F.col("cell") < step, weigh("hits", toxic_share, hits)).otherwise(weigh("clean", 1 - toxic_share, clean))
+    errors = steps.groupBy("lang", "step").agg(F.sum(wrong).alias("errors")).withColumn("cost", F.col("errors") + F.abs(step - 50) * pull / 50)
+    return errors.groupBy("lang").agg((F.min_by("step", F.struct("cost", step)) / 100).alias("threshold"))
+
+
+def flag_toxic(
+    docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, lang_col: str = "lang", score_col: str = "score", flag_col: str = "toxic"
+) -> DataFrame:
+    """``docs`` with its score and whether it is toxic, decided by the threshold of the document's language.
+
+    A fifth of the labelled ids is held back from fitting and sets the thresholds. Languages without labelled
+    texts, NULL among them, use 0.5. All other columns stay as they are.
     """
     learn_from = F.lit(True) if learn_from is None else learn_from
-    model = train_toxicity(docs, labels, learn_from)
-    known = labelled_sample(docs, labels, "toxic", PER_CLASS, learn_from, keep=(lang_col,))
-    thresholds = language_thresholds(score_texts(known, model), lang_col).select(F.col("lang").alias("_lang"), F.col("threshold").alias("_threshold"))
+    held_back = F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) == 0
+    model = train_toxicity(docs, labels, learn_from & ~held_back)
+    known = labelled_sample(docs, labels, "toxic", PER_CLASS, learn_from & held_back, keep=(lang_col,))
+    share = class_share(labels, "toxic", learn_from)
+    thresholds = language_thresholds(score_texts(known, model), share, lang_col).select(F.col("lang").alias("_lang"), F.col("threshold").alias("_threshold"))
     # At most one row for each of the 2 * PER_CLASS sampled texts.
-    scored = score_texts(docs, model).join(F.broadcast(thresholds), F.col(lang_col) == F.col("_lang"), "left")
-    return scored.withColumn("toxic", F.col("score") >= F.coalesce("_threshold", F.lit(0.5))).drop("_lang", "_threshold")
+    scored = score_texts(docs, model, out_col=score_col).join(F.broadcast(thresholds), F.col(lang_col) == F.col("_lang"), "left")
+    return scored.withColumn(flag_col, F.col(score_col) >= F.coalesce("_threshold", F.lit(0.5))).drop("_lang", "_threshold")
 
 
 def document_toxicity(spark, root: str) -> DataFrame:
