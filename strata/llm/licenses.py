@@ -1,6 +1,7 @@
 """Find licences stated in documents, by full text, notice or name, whole or slightly changed, at any place.
 
-1. Texts without any of the ``ANCHORS`` are passed over; no statement can do without all of them.
+1. Texts that hold none of the ``ANCHORS``, no licence name and no known wording are passed over, as no template or
+   pattern can match them.
 2. Full licence texts: documents are read in overlapping windows of ``WINDOW`` 5-word shingles, each with
    the MinHash value of its shingles. Where four fifths of a template stand, ``WINDOW`` shingles in a row
    are unchanged somewhere, so a shared value retrieves every match. Around each retrieved place the
@@ -14,7 +15,8 @@ All steps are built-in expressions and joins.
 
 from __future__ import annotations
 
-from pathlib import Path
+from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +32,14 @@ ANCHORS = (
     "reserved", "domain", "gpl", "gnu", "commons", "cc0", "cc by", "cc-by",
 )
 #: Licence name and full text.
-TEMPLATES = tuple((path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")))
+TEMPLATES = tuple(
+    (path.name.removesuffix(".txt"), path.read_text("utf-8"))
+    for path in sorted((files("strata.llm") / "license_texts").iterdir(), key=lambda path: path.name) if path.name.endswith(".txt")
+)
 
 _GIVEN = r"(?:licen[cs]\w*|released|distributed|available|published|provided|offered|covered|governed|issued|shared|subject|redistribute|modify|terms|under)"
+# Before a name: none of the four words ahead of it denies the statement.
+_STATED = r"(?<! (?:not|never|neither|cannot|isn t|aren t) (?:" + "|".join(r"\S{1,30} " * words for words in range(4)) + "))"
 _UNDER = r"(?:licen[cs]ed|released|distributed|available|published|provided|offered) under"
 _CC = r"(?:cc|creative \S+|\S+ commons) (?!licen|zero|public)\S+"
 _NC, _SA, _ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
@@ -68,24 +75,26 @@ WORDINGS = (
     ("BSD", r"redistribution and use in source and binary forms|are permitted provided that the following conditions are met"),
     ("ISC", r"copy modify and or distribute this software|software for any purpose with or without fee is hereby granted"),
     ("MIT", r"permission is hereby granted free of charge(?! to any person or organi)|person obtaining a copy of this software"),
-    ("Public-domain", r"(?:released|dedicated|placed|put|is) (?:\S+ ){0,3}public domain"),
+    ("Public-domain", rf"(?:released|dedicated|placed|put|is) (?:\S+ ){{0,3}}{_STATED}public domain"),
     ("Unlicense", r"free and unencumbered software|anyone is free to copy modify publish use compile sell or distribute"),
 )
+#: What every statement known by name or wording holds.
+_ANY_STATEMENT = " (?:" + "|".join([name for _, name, _ in NAMES] + [wording for _, wording in WORDINGS]) + ")"
 _VERSION = r"(?:version|v) ?v?(\d)\b(?: (\d)\b)?"
 
 
-def _read(text: str) -> Column:
-    """``plain``, the words with single spaces around them, and ``shingles``, the hashes of all 5-word runs in order."""
+def _plain(text: str) -> Column:
+    """The words of a text with single spaces between and around them."""
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    runs = lambda w: F.transform(
-        F.sequence(F.lit(1), F.size(w) - (SHINGLE_WORDS - 1)), lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS))
-    )
-    both = lambda w: F.struct(
-        F.concat(F.lit(" "), F.array_join(w, " "), F.lit(" ")).alias("plain"),
-        F.when(F.size(w) >= SHINGLE_WORDS, runs(w)).otherwise(F.array().cast("array<bigint>")).alias("shingles"),
-    )
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def _shingles(plain: str) -> Column:
+    """The hashes of all 5-word runs of a plain text, in order."""
+    runs = lambda w: F.transform(F.sequence(F.lit(1), F.size(w) - (SHINGLE_WORDS - 1)), lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS)))
     # The one-element array names the words, so that they are split once.
-    return F.explode(F.transform(F.array(words), both))
+    several = F.transform(F.array(F.split(F.trim(plain), " ")), lambda w: F.when(F.size(w) >= SHINGLE_WORDS, runs(w)).otherwise(F.array().cast("array<bigint>")))
+    return F.element_at(several, 1)
 
 
 def _windows(rows: DataFrame, *keep: str) -> DataFrame:
@@ -99,8 +108,8 @@ def _full_texts(texts: DataFrame, templates: tuple[tuple[str, str], ...]) -> Dat
     """``row, license, containment, first_word, last_word`` of the templates found in ``texts``."""
     known = cut_lineage(
         texts.sparkSession.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "template int, license string, text string")
-        .select("template", "license", _read("text").alias("read"))
-        .select("template", "license", "read.shingles", F.size("read.shingles").alias("length"))
+        .select("template", "license", _plain("text").alias("plain")).select("template", "license", _shingles("plain").alias("shingles"))
+        .withColumn("length", F.size("shingles"))
     )
     wanted = _windows(known, "template", "length").select("template", "length", "value").distinct()
     found = (
@@ -123,8 +132,8 @@ def _full_texts(texts: DataFrame, templates: tuple[tuple[str, str], ...]) -> Dat
 def _named(name: str) -> str:
     """A pattern for the statement that the licence called ``name`` holds, with the words that may tell its version."""
     return (
-        rf"(?<= )(?:{_GIVEN} (?:\S+ ){{0,7}}?{name}(?: \S+){{0,3}}? (?:licen[cs]e|v?\d)|{_UNDER} (?:\S+ ){{0,3}}?{name}"
-        rf"|licen[cs]e (?:identifier |is |type )?(?:the )?{name}|{name} licen[cs]ed|the {name} licen[cs]e {name})(?= )(?: \S+){{0,12}}"
+        rf"(?<= )(?:{_GIVEN} (?:\S+ ){{0,7}}?{_STATED}{name}(?: \S+){{0,3}}? (?:licen[cs]e|v?\d)|{_UNDER} (?:\S+ ){{0,3}}?{_STATED}{name}"
+        rf"|licen[cs]e (?:identifier |is |type )?(?:the )?{_STATED}{name}|{_STATED}{name} licen[cs]ed|the {name} licen[cs]e {name})(?= )(?: \S+){{0,12}}"
     )
 
 
@@ -159,13 +168,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     without a statement, NULL and empty texts give no row; rows that repeat an id give their own.
     Templates have 100 words or more, and one of ``ANCHORS`` in over a fifth of their shingles.
     """
-    low = F.lower(text_col)
-    anchored = F.lit(False)
-    for anchor in ANCHORS:
-        anchored = anchored | F.contains(low, F.lit(anchor))
+    anchored = reduce(lambda a, b: a | b, [F.contains(F.lower("text"), F.lit(anchor)) for anchor in ANCHORS])
     texts = cut_lineage(
-        docs.where(anchored).select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), _read(text_col).alias("read"))
-        .select("row", "id", "read.*")
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("plain", _plain("text"))
+        .where(anchored | F.col("plain").rlike(_ANY_STATEMENT))
+        .select(F.monotonically_increasing_id().alias("row"), "id", "plain", _shingles("plain").alias("shingles"))
     )
     full = cut_lineage(_full_texts(texts, templates))
     said = full.withColumn("rank", F.col("containment")).unionByName(

@@ -288,3 +288,16 @@ def test_word_hashes_ignore_case_and_punctuation():
     (a, n), (b, m) = (word_hashes(pa.array(x)) for x in (["One, two", "", "three…é"], ["one TWO", "!", "THREE É"]))
     assert list(n) == list(m) == [2, 0, 2] and (a == b).all()
     assert list(shingle_hashes(a, n, 2)[1]) == [1, 0, 1]
+
+
+def test_statements_without_the_word_licence_and_denied_ones(spark):
+    said = {
+        "Released under MIT.": "MIT", "Released under Apache 2.0": "Apache-2.0", "Distributed under BSD": "BSD", "Available under the MPL 2.0": "MPL-2.0",
+        "This work is not in the public domain": None, "This code is not licensed under the MIT License.": None, "It was never released under the GPL.": None,
+        "It is in the public domain.": "Public-domain", "We do not sell. Licensed under the MIT License, not the GPL.": "MIT",
+        "You may not use this file except in compliance with the License.": "Apache-2.0", "It is not licensed under the MIT License but it is licensed under the MIT License here.": "MIT",
+        "the committee will submit nothing": None,
+    }
+    docs = spark.createDataFrame([(i, f"Some words first. {text} And more words.") for i, text in enumerate(said)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(docs).collect()}
+    assert {text: found.get(i) for i, text in enumerate(said)} == said
