@@ -1,7 +1,7 @@
 """Find licences stated in documents, by full text, notice or name, whole or slightly changed, at any place.
 
-1. Texts that hold none of the ``ANCHORS``, no licence name and no known wording are passed over, as no template or
-   pattern can match them.
+1. Texts that hold none of the ``ANCHORS``, and not both a part of a licence name and a word that gives a licence, are
+   passed over, as no template or pattern can match them.
 2. Full licence texts: documents are read in overlapping windows of ``WINDOW`` 5-word shingles, each with
    the MinHash value of its shingles. Where four fifths of a template stand, ``WINDOW`` shingles in a row
    are unchanged somewhere, so a shared value retrieves every match. Around each retrieved place the
@@ -29,7 +29,7 @@ CONTAINMENT = 0.8
 WINDOW = 4
 ANCHORS = (
     "licen", "copyright", "permi", "redistribut", "charge", "software", "warrant", "librar", "affirmer",
-    "reserved", "domain", "gpl", "gnu", "commons", "cc0", "cc by", "cc-by",
+    "reserved", "domain", "gpl", "gnu", "commons", "cc0", "cc by", "cc-by", "compile",
 )
 #: Licence name and full text.
 TEMPLATES = tuple(
@@ -75,11 +75,15 @@ WORDINGS = (
     ("BSD", r"redistribution and use in source and binary forms|are permitted provided that the following conditions are met"),
     ("ISC", r"copy modify and or distribute this software|software for any purpose with or without fee is hereby granted"),
     ("MIT", r"permission is hereby granted free of charge(?! to any person or organi)|person obtaining a copy of this software"),
-    ("Public-domain", rf"(?:released|dedicated|placed|put|is) (?:\S+ ){{0,3}}{_STATED}public domain"),
+    ("Public-domain", rf"(?:released|dedicated|placed|put|is) (?:\S+ ){{0,3}}(?=public domain){_STATED}public domain"),
     ("Unlicense", r"free and unencumbered software|anyone is free to copy modify publish use compile sell or distribute"),
 )
-#: What every statement known by name or wording holds.
-_ANY_STATEMENT = " (?:" + "|".join([name for _, name, _ in NAMES] + [wording for _, wording in WORDINGS]) + ")"
+#: Every name holds one of these, and every statement by name one of the words that give it or "licen".
+NAME_PARTS = (
+    "affero", "agpl", "apache", "artistic", "bsd", "boost", "cc", "creative", "commons", "eclipse", "european", "eupl", "gfdl",
+    "general", "gpl", "isc", "public", "mit", "expat", "mozilla", "mpl", "unlicense", "zlib", "gnu",
+)
+GIVING_PARTS = ("under", "released", "distributed", "available", "published", "provided", "offered", "covered", "governed", "issued", "shared", "subject", "redistribute", "modify", "terms")
 _VERSION = r"(?:version|v) ?v?(\d)\b(?: (\d)\b)?"
 
 
@@ -131,9 +135,10 @@ def _full_texts(texts: DataFrame, templates: tuple[tuple[str, str], ...]) -> Dat
 
 def _named(name: str) -> str:
     """A pattern for the statement that the licence called ``name`` holds, with the words that may tell its version."""
+    stated = f"(?={name}){_STATED}{name}"  # the name is looked for first, as that is cheaper
     return (
-        rf"(?<= )(?:{_GIVEN} (?:\S+ ){{0,7}}?{_STATED}{name}(?: \S+){{0,3}}? (?:licen[cs]e|v?\d)|{_UNDER} (?:\S+ ){{0,3}}?{_STATED}{name}"
-        rf"|licen[cs]e (?:identifier |is |type )?(?:the )?{_STATED}{name}|{_STATED}{name} licen[cs]ed|the {name} licen[cs]e {name})(?= )(?: \S+){{0,12}}"
+        rf"(?<= )(?:{_GIVEN} (?:\S+ ){{0,7}}?{stated}(?: \S+){{0,3}}? (?:licen[cs]e|v?\d)|{_UNDER} (?:\S+ ){{0,3}}?{stated}"
+        rf"|licen[cs]e (?:identifier |is |type )?(?:the )?{stated}|{stated} licen[cs]ed|the {name} licen[cs]e {name})(?= )(?: \S+){{0,12}}"
     )
 
 
@@ -168,11 +173,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     without a statement, NULL and empty texts give no row; rows that repeat an id give their own.
     Templates have 100 words or more, and one of ``ANCHORS`` in over a fifth of their shingles.
     """
-    anchored = reduce(lambda a, b: a | b, [F.contains(F.lower("text"), F.lit(anchor)) for anchor in ANCHORS])
+    holds = lambda parts: reduce(lambda a, b: a | b, [F.contains(F.lower("text"), F.lit(part)) for part in parts])
     texts = cut_lineage(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("plain", _plain("text"))
-        .where(anchored | F.col("plain").rlike(_ANY_STATEMENT))
-        .select(F.monotonically_increasing_id().alias("row"), "id", "plain", _shingles("plain").alias("shingles"))
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(holds(ANCHORS) | (holds(GIVING_PARTS) & holds(NAME_PARTS)))
+        .select(F.monotonically_increasing_id().alias("row"), "id", _plain("text").alias("plain"))
+        .select("*", _shingles("plain").alias("shingles"))
     )
     full = cut_lineage(_full_texts(texts, templates))
     said = full.withColumn("rank", F.col("containment")).unionByName(
