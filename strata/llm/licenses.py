@@ -173,9 +173,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     without a statement, NULL and empty texts give no row; rows that repeat an id give their own.
     Templates have 100 words or more, and one of ``ANCHORS`` in over a fifth of their shingles.
     """
-    holds = lambda parts: reduce(lambda a, b: a | b, [F.contains(F.lower("text"), F.lit(part)) for part in parts])
+    holds = lambda low, parts: reduce(lambda a, b: a | b, [F.contains(low, F.lit(part)) for part in parts])
+    # The one-element array names the lower-cased text, so that it is made once.
+    may_state = F.exists(F.array(F.lower("text")), lambda low: holds(low, ANCHORS) | (holds(low, GIVING_PARTS) & holds(low, NAME_PARTS)))
     texts = cut_lineage(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(holds(ANCHORS) | (holds(GIVING_PARTS) & holds(NAME_PARTS)))
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(may_state)
         .select(F.monotonically_increasing_id().alias("row"), "id", _plain("text").alias("plain"))
         .select("*", _shingles("plain").alias("shingles"))
     )
