@@ -1,11 +1,11 @@
 """Mix sources to target weights in fixed-length blocks of words.
 
 The documents of a source, in a hashed order, form one stream that is cut into blocks of
-``BLOCK_WORDS`` words. The mix is a row of output shards of equal size. Every source gets the whole
-part of its expected number of blocks, dealt evenly to the shards, and the slots left over go to sources
-by a multinomial draw on the fractional parts, which keeps every source near its target. The n-th slot of
-a source holds block p(n) of its stream, where p is a pseudorandom permutation of the block numbers
-with a new key for each pass over the source. Joining on the block number gives the documents.
+``BLOCK_WORDS`` words. The mix is a row of output shards of equal size. Every source gets as many slots as
+its target needs, and all slots are shuffled before they are dealt to the shards: the counts of the sources
+in a shard are a multinomial draw, on condition that the draws of all shards add up to the targets. The
+n-th slot of a source holds block p(n) of its stream, where p is a pseudorandom permutation of the
+block numbers with a new key for each pass over the source. Joining on the block number gives the documents.
 
 Everything is built-in expressions, joins and windows over numbers; texts are read once, to count words.
 """
@@ -24,12 +24,29 @@ SHARE = 1.5
 MOST_PASSES = 2
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1 << 14
+MOST_TASKS = 1 << 14
 BUCKET_ROWS = 1 << 13
 SWAPS = 12
 SEED = 20240101
 
 
-def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_PASSES) -> DataFrame:
+def _with_earlier(rows: DataFrame, order: list[Column], **amounts: Column) -> DataFrame:
+    """``rows`` with, for each name, the sum of its amount over all rows that come earlier in ``order``.
+
+    Rows are split into ranges of the order; only one total for each range passes through a single task.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(rows.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("_range").agg(*[F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()])
+    carried = ranges.select("_range", *[F.coalesce(F.sum(f"_{name}").over(before(Window.orderBy("_range"))), F.lit(0)).alias(f"_{name}") for name in amounts])
+    inside = before(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(F.broadcast(carried), "_range").select(
+        *rows.columns, *[(F.col(f"_{name}") + F.coalesce(F.sum(amount).over(inside), F.lit(0))).alias(name) for name, amount in amounts.items()]
+    )
+
+
+def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_PASSES) -> DataFrame:
     """``source, place, source_size, target`` for ``sizes(source, source_size)``, one row per source.
 
     Sources in code point order, NULL last, take the weights in turn and share ``share`` times all
@@ -37,20 +54,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     weight until none is above. That ends at one level L with target = min(most * size, L * weight),
     found by passing the sources in the order in which they fill up.
     """
-    everything = Window.partitionBy()
-    by_name = Window.partitionBy().orderBy(F.col("source").asc_nulls_last())
-    filling = Window.partitionBy().orderBy("full_at", "place")
-    placed = sizes.withColumn("place", F.row_number().over(by_name) - 1)
-    weighed = placed.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), F.col("place") % len(weights) + 1))
+    placed = _with_earlier(sizes, [F.col("source").asc_nulls_last()], place=F.lit(1))
+    weighed = placed.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (F.col("place") % len(weights) + 1).cast("int")))
     limits = weighed.withColumn("cap", most * F.col("source_size")).withColumn("full_at", F.col("cap") / F.col("weight"))
-    level = (share * F.sum("source_size").over(everything) - F.sum("cap").over(filling) + F.col("cap")) / (
-        F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
-    )
-    first_open = F.min(F.when(F.col("level") < F.col("full_at"), F.struct("full_at", "place", "level"))).over(everything)
-    return limits.withColumn("level", level).withColumn("level", first_open["level"]).select(
-        "source", "place", "source_size",
-        F.least(F.col("cap"), F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).cast("double").alias("target"),
-    )
+    filling = _with_earlier(limits, [F.col("full_at"), F.col("place")], full=F.col("cap"), gone=F.col("weight"))
+    words, weight = filling.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("weight"), F.lit(0))).first()
+    level = (F.lit(share * words) - F.col("full")) / (weight - F.col("gone"))
+    first_open = filling.where(level < F.col("full_at")).agg(F.min(F.struct("full_at", "place", level.alias("level")))["level"]).first()[0]
+    reached = F.col("cap") if first_open is None else F.least(F.col("cap"), first_open * F.col("weight"))
+    return filling.select("source", "place", "source_size", reached.cast("double").alias("target"))
 
 
 def permuted(index: Column, size: Column, *key: Column) -> Column:
@@ -74,41 +86,20 @@ def _uniform(*key: Column) -> Column:
 
 def _slots(sources: DataFrame, seed: int) -> DataFrame:
     """``place, blocks, shard, nth``: the slots of all shards, numbered within each source from 0."""
-    by_place = Window.partitionBy().orderBy("place")
     # The last block of a source is not full, so a slot counts by the source's mean block length.
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    expected = F.round(F.col("target") * F.col("blocks") / F.col("source_size"), 6)
-    shared = cut_lineage(
-        sources.where("target > 0").select("place", blocks.alias("blocks"), "target", "source_size")
-        .select("place", "blocks", expected.alias("expected"))
-        .withColumn("whole", F.floor("expected")).withColumn("part", F.col("expected") - F.col("whole"))
-        .withColumn("begin", F.sum("whole").over(by_place) - F.col("whole"))
-        .withColumn("high", F.sum("part").over(by_place))
-        .withColumn("low", F.lag("high", 1, 0.0).over(by_place))
-    )
-    total = shared.agg(F.sum("whole").alias("whole"), F.max("high").alias("open")).first()
-    whole_slots, open_slots = total.whole or 0, round(total.open or 0)
-    shards = max(1, -(-(whole_slots + open_slots) // SHARD_SLOTS))
-    # All slots are dealt to the shards in turn, so each shard has its share of every source.
-    whole = (
-        shared.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")).repartition(shards, "place", "shard")
-        .withColumn("first", F.pmod(F.col("shard") - F.col("begin"), F.lit(shards)).cast("long"))
-        .select("place", "blocks", "shard", F.explode(F.when(F.col("first") < F.col("whole"), F.sequence("first", F.col("whole") - 1, F.lit(shards).cast("long")))).alias("nth"))
-    )
-    if not open_slots:
-        return whole
-    # The multinomial draws: points on a line where each source covers its fractional part, matched by unit cells.
-    draws = (
-        sources.sparkSession.range(open_slots).withColumnRenamed("id", "draw")
-        .withColumn("point", _uniform(F.lit(seed), F.col("draw")) * F.lit(total.open)).withColumn("cell", F.floor("point"))
-    )
-    cells = shared.where("part > 0").withColumn("cell", F.explode(F.sequence(F.floor("low"), F.floor("high"))))
-    drawn = (
-        draws.join(cells, "cell").where("point >= low AND point < high")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("place").orderBy("draw")) - 1)
-    )
-    shard = F.pmod(F.col("draw") + whole_slots, F.lit(shards)).cast("int")
-    return whole.unionByName(drawn.select("place", "blocks", shard.alias("shard"), (F.col("whole") + F.col("turn")).alias("nth")))
+    expected = F.round(F.col("target") * blocks / F.col("source_size"), 6)
+    # A fraction of a slot becomes one slot as often as it says, so the mean over small sources is right.
+    count = F.floor(expected + _uniform(F.lit(seed), F.col("place")))
+    counted = sources.where("target > 0").select("place", blocks.alias("blocks"), count.alias("slots"))
+    total = counted.agg(F.sum("slots")).first()[0] or 0
+    shards = max(1, -(-total // SHARD_SLOTS))
+    # Slots are made in runs of SHARD_SLOTS, so that those of a large source come from many tasks.
+    runs = _with_earlier(counted.where("slots > 0"), [F.col("place")], before=F.col("slots")).withColumn("begin", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SHARD_SLOTS).cast("long"))))
+    numbers = F.sequence("begin", F.least(F.col("begin") + SHARD_SLOTS, F.col("slots")) - 1)
+    slots = runs.repartition(min(shards, MOST_TASKS), "place", "begin").select("place", "blocks", "before", F.explode(numbers).alias("nth"))
+    shuffled = permuted(F.col("before") + F.col("nth"), F.lit(total).cast("long"), F.lit(seed))
+    return slots.select("place", "blocks", "nth", (shuffled % shards).cast("int").alias("shard"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED) -> tuple[DataFrame, DataFrame]:

@@ -85,6 +85,25 @@ def test_small_sources_reach_their_targets(spark, monkeypatch, shard_slots):
     assert max(shards) <= shard_slots and max(shards) - min(shards) <= 1
 
 
+def test_shards_draw_their_sources_at_random(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 100)
+    docs = spark.createDataFrame([(i, "w " * 1280, "ab"[i % 2]) for i in range(600)], "doc_id long, text string, source string")
+    slots = mixing.mix_sources(docs)[1].select("shard", "place", "nth").distinct()
+    counts = np.array([r.n for r in slots.groupBy("shard").agg(F.sum(F.expr("int(place = 0)")).alias("n")).collect()])
+    total = slots.count()
+    share = slots.where("place = 0").count() / total
+    # The spread of draws of 100 slots, where a fixed deal would have none.
+    assert len(counts) == -(-total // 100) and 0.6 < counts.var() / (100 * share * (1 - share)) < 1.5
+
+
+def test_targets_of_many_sources(spark):
+    sizes = spark.range(100_000).select(F.format_string("s%06d", "id").alias("source"), (F.pmod(F.xxhash64("id"), F.lit(1000)) + 1).alias("source_size"))
+    got = {r.source: r for r in mixing.source_targets(sizes).collect()}
+    want = shared_targets({r.source: r.source_size for r in sizes.collect()})
+    assert len(got) == len(want) and all(got[s].target == pytest.approx(target) for s, target in want.items())
+    assert [got[s].place for s in sorted(got)] == list(range(100_000))
+
+
 def test_mixed_texts_are_unbroken_passages(spark):
     rows = [(i, " ".join(f"{i}_{n}" for n in range(1000)), "abc"[i % 3]) for i in range(30)]
     texts = [r.text.split() for r in mixing.mixed_texts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
