@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import instant, utc_date
 from strata.schemas import DIM_COLUMNS, DIM_SCHEMA
-from strata.session import cut_lineage, ship_library
+from strata.session import cut_lineage
 
 STAGED = ["customer_id", "segment", "country", "timestamp"]
 
@@ -234,65 +233,49 @@ def point_in_time(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def _replay_customer(key, dim_pdf: pd.DataFrame, days_pdf: pd.DataFrame, null_safe: bool) -> pd.DataFrame:
-    """Apply one customer's daily snapshots, in date order, to its versions."""
-    rows = dim_pdf[DIM_COLUMNS].to_dict("records")
-    if days_pdf.empty:
-        return pd.DataFrame(rows, columns=DIM_COLUMNS)
-    cid = key[0]
-
-    def same(a, b):
-        return (a is None and b is None) or (a is not None and b is not None and a == b)
-
-    def differs(row, seg, cty):
-        if null_safe:
-            return not same(row["segment"], seg) or not same(row["country"], cty)
-        s = row["segment"] is not None and seg is not None and row["segment"] != seg
-        c = row["country"] is not None and cty is not None and row["country"] != cty
-        return s or c
-
-    for day in days_pdf.sort_values("run_ts").itertuples(index=False):
-        seg = None if pd.isna(day.segment) else day.segment
-        cty = None if pd.isna(day.country) else day.country
-        active = [r for r in rows if r["is_active"]]
-        closing = [r for r in active if differs(r, seg, cty)]
-        if active and not closing:
-            continue
-        for r in closing:
-            r["is_active"], r["end_date"] = False, day.run_ts
-        rows.append({
-            "customer_sk": day.customer_sk, "customer_id": cid, "segment": seg, "country": cty,
-            "is_active": True, "start_date": day.run_ts, "end_date": None,
-        })
-    return pd.DataFrame(rows, columns=DIM_COLUMNS)
-
-
 def replay(dim: DataFrame, staging: DataFrame, null_safe: bool = False) -> DataFrame:
     """Apply staged snapshots one UTC day at a time, in date order, each as a type-2 load at next midnight.
 
-    Staging is first reduced to one row per (customer, day), so each customer's group holds at
-    most one row per calendar day plus its own versions; the days are then applied in order per
-    customer in one co-grouped pass instead of one Spark job per day.
+    A version ends at the first later day whose values differ from its own, and a day opens a version
+    exactly when it ends one or is the first of a customer without any. So no day has to wait for the
+    load of the day before. Per customer only the staged days come together, one row for each calendar
+    day at most; closed versions take no part, and active ones are joined row by row.
     """
-    ship_library(dim.sparkSession)
-    day = utc_date("timestamp")
     latest = F.max_by(F.struct("segment", "country"), F.struct("timestamp", "segment", "country"))
-    days = (
+    next_midnight = F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86_400)
+    histories = (
         staging.where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("customer_id", day.alias("day"))
-        .agg(latest.alias("_s"))
-        .select(
-            "customer_id", F.col("_s.segment").alias("segment"), F.col("_s.country").alias("country"),
-            F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86_400).alias("run_ts"),
-        )
-        .withColumn("customer_sk", surrogate_key(F.col("customer_id"), F.col("run_ts")))
+        .groupBy("customer_id", utc_date("timestamp").alias("day")).agg(latest.alias("_s"))
+        .groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct(next_midnight.alias("at"), "_s.segment", "_s.country"))).alias("days"))
     )
 
-    def fn(key, versions, snapshots):
-        return _replay_customer(key, versions, snapshots, null_safe)
+    def ended(version, since=None):
+        """When the first day (after ``since``) with other values than ``version`` is loaded."""
+        def differs(day):
+            if null_safe:
+                other = ~day["segment"].eqNullSafe(version["segment"]) | ~day["country"].eqNullSafe(version["country"])
+            else:
+                other = F.coalesce((day["segment"] != version["segment"]) | (day["country"] != version["country"]), F.lit(False))
+            return other if since is None else (day["at"] > since) & other
 
-    return (
-        dim.select(*DIM_COLUMNS).groupBy("customer_id")
-        .cogroup(days.groupBy("customer_id"))
-        .applyInPandas(fn, DIM_SCHEMA)
+        return F.get(F.filter("days", differs), 0)["at"]
+
+    is_active = F.coalesce("is_active", F.lit(False))
+    dim = dim.select(*DIM_COLUMNS)
+    active = dim.where(is_active).join(histories, "customer_id", "left").withColumn("_ended", ended({c: F.col(c) for c in ("segment", "country")}))
+    kept = active.withColumn("is_active", F.col("_ended").isNull()).withColumn("end_date", F.coalesce("_ended", "end_date"))
+    # Days that end a version of the dimension; NULL for customers without an active one.
+    ends = active.groupBy("customer_id").agg(F.collect_set("_ended").alias("_ends"))
+    opened = histories.join(ends, "customer_id", "left").withColumn("_ends", F.coalesce("_ends", F.array(F.get("days", 0)["at"])))
+
+    def load_day(versions, day):
+        opens = F.array_contains("_ends", day["at"]) | F.exists(versions, lambda v: F.coalesce(v["end_date"] == day["at"], F.lit(False)))
+        version = F.struct(day["at"].alias("start_date"), day["segment"].alias("segment"), day["country"].alias("country"), ended(day, day["at"]).alias("end_date"))
+        return F.when(opens, F.array_append(versions, version)).otherwise(versions)
+
+    none = F.array().cast("array<struct<start_date: timestamp, segment: string, country: string, end_date: timestamp>>")
+    inserted = opened.select("customer_id", F.explode(F.aggregate("days", none, load_day)).alias("_v")).select(
+        surrogate_key(F.col("customer_id"), F.col("_v.start_date")).alias("customer_sk"), "customer_id", "_v.segment", "_v.country",
+        F.col("_v.end_date").isNull().alias("is_active"), "_v.start_date", "_v.end_date",
     )
+    return dim.where(~is_active).unionByName(kept.select(*DIM_COLUMNS)).unionByName(inserted).to(DIM_SCHEMA)
