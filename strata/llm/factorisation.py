@@ -6,20 +6,22 @@ machine adds a weight per feature and a low-rank interaction per pair of feature
 
     score = b + sum w_i x_i + 1/2 sum_f [(sum_i v_if x_i)^2 - sum_i (v_if x_i)^2],
 
-so that all pairs cost one pass over the features. It is fitted in NumPy on a bounded, hashed
-sample of labelled texts and applied to whole texts on the executors.
+so that all pairs cost one pass over the features. It is fitted to every labelled text and applied
+to whole texts, both on the executors.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import labelled_sample, packed_values, score_texts
+from strata.llm.labelled import labelled_texts, score_texts
+from strata.llm.training import fit_shards, in_shards
 from strata.llm.words import slices, token_hashes, tokens, word_hashes
 from strata.session import ship_library
 from strata.sources.tables import read_table
@@ -27,9 +29,8 @@ from strata.sources.tables import read_table
 BUCKETS = 1 << 16
 BINS = 24
 STRETCH = 24
-PER_CLASS = 2500
 RANK = 8
-EPOCHS = 5
+PASSES = 2
 LEAST_STEPS = 300
 BATCH = 64
 
@@ -93,10 +94,13 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class FactorisationMachine:
-    bias: float
+    bias: np.ndarray
     weight: np.ndarray
     factor: np.ndarray
 
+    def parameters(self) -> list[np.ndarray]:
+        return [self.bias, self.weight, self.factor]
+
     def raw(self, number: np.ndarray, value: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scores before the logistic function, and the factor sums that gradients reuse."""
         starts = np.cumsum(counts) - counts
@@ -110,61 +114,47 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.raw(*features(texts))[0].astype(np.float64), -30, 30)))
 
 
-def fit(number: np.ndarray, value: np.ndarray, counts: np.ndarray, label: np.ndarray, share: float = 0.5) -> FactorisationMachine:
-    """Fit by AdaGrad on log loss; classes are weighted as if label 1 had the given ``share``."""
-    rng = np.random.default_rng(7)
+def learner(model: FactorisationMachine, seed: int, importance: tuple[float, float]):
+    """A function that steps ``model`` by AdaGrad on log loss over the texts it is given; ``importance`` weighs labels 0 and 1."""
+    rng = np.random.default_rng([7, seed])
+    seen_w, seen_v = np.full(model.weight.shape, 1e-2, np.float32), np.full(model.factor.shape, 1e-2, np.float32)
+
+    def step(i: np.ndarray, x: np.ndarray, n: np.ndarray, label: np.ndarray) -> None:
+        raw, total = model.raw(i, x, n)
+        slope = np.take(importance, label) * (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - label) / len(n)
+        model.bias -= 0.1 * float(slope.sum())
+        each = np.repeat(slope, n) * x
+        used, place = np.unique(i, return_inverse=True)
+        step_w = np.bincount(place, each, len(used)) + 1e-5 * model.weight[used]
+        inner = each[:, None] * (np.repeat(total, n, axis=0) - model.factor[i] * x[:, None])
+        step_v = np.stack([np.bincount(place, inner[:, f], len(used)) for f in range(RANK)], 1) + 1e-5 * model.factor[used]
+        seen_w[used] += step_w**2
+        seen_v[used] += step_v**2
+        model.weight[used] -= 0.1 * step_w / np.sqrt(seen_w[used])
+        model.factor[used] -= 0.02 * step_v / np.sqrt(seen_v[used])
+
+    def learn(texts: pa.Array, label: np.ndarray, rounds: int) -> None:
+        number, value, counts = features(texts)
+        starts = np.cumsum(counts) - counts
+        for _ in range(rounds):
+            for rows in np.array_split(rng.permutation(len(label)), max(1, len(label) // BATCH)):
+                take = np.concatenate([np.arange(starts[r], starts[r] + counts[r]) for r in rows])
+                step(number[take], value[take], counts[rows], label[rows])
+
+    return learn
+
+
+def train_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, label_col: str = "quality") -> FactorisationMachine:
+    """Fit on every labelled text, both classes weighing the same; without any, every score is 0.5."""
+    ship_library(docs.sparkSession)
+    texts, count, share = in_shards(labelled_texts(docs, labels, label_col, learn_from))
     size = BUCKETS + BINS * 14
-    model = FactorisationMachine(
-        float(np.log((share + 1e-3) / (1 - share + 1e-3))), np.zeros(size, np.float32), rng.normal(0, 0.01, (size, RANK)).astype(np.float32)
-    )
-    if len(np.unique(label)) < 2:
+    factor = np.random.default_rng(7).normal(0, 0.01, (size, RANK)).astype(np.float32)
+    model = FactorisationMachine(np.zeros(1), np.zeros(size, np.float32), factor)
+    if not 0 < share < 1 or not count:
         return model
-    importance = np.where(label == 1, share / label.mean(), (1 - share) / (1 - label.mean()))
-    starts = np.cumsum(counts) - counts
-    seen_w, seen_v = np.full(size, 1e-2, np.float32), np.full((size, RANK), 1e-2, np.float32)
-    epochs = max(EPOCHS, -(-LEAST_STEPS * BATCH // len(label)))
-    for _ in range(epochs):
-        order = rng.permutation(len(label))
-        for rows in np.array_split(order, max(1, len(order) // BATCH)):
-            take = np.concatenate([np.arange(starts[r], starts[r] + counts[r]) for r in rows])
-            i, x, n = number[take], value[take], counts[rows]
-            raw, total = model.raw(i, x, n)
-            slope = importance[rows] * (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - label[rows]) / len(rows)
-            model.bias -= 0.1 * float(slope.sum())
-            each = np.repeat(slope, n) * x
-            used, place = np.unique(i, return_inverse=True)
-            step_w = np.bincount(place, each, len(used)) + 1e-5 * model.weight[used]
-            inner = each[:, None] * (np.repeat(total, n, axis=0) - model.factor[i] * x[:, None])
-            step_v = np.stack([np.bincount(place, inner[:, f], len(used)) for f in range(RANK)], 1) + 1e-5 * model.factor[used]
-            seen_w[used] += step_w**2
-            seen_v[used] += step_v**2
-            model.weight[used] -= 0.1 * step_w / np.sqrt(seen_w[used])
-            model.factor[used] -= 0.02 * step_v / np.sqrt(seen_v[used])
-    return model
-
-
-def _encode(batches):
-    for batch in batches:
-        for first, texts in slices(batch.column("text")):
-            number, value, counts = features(texts)
-            cuts = np.cumsum(counts)[:-1]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("label").slice(first, len(texts)),
-                    pa.array([x.tobytes() for x in np.split(number, cuts)], pa.binary()),
-                    pa.array([x.tobytes() for x in np.split(value, cuts)], pa.binary()),
-                ],
-                ["label", "number", "value"],
-            )
-
-
-def train_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, label_col: str = "quality", per_class: int = PER_CLASS) -> FactorisationMachine:
-    """Fit on at most ``per_class`` labelled texts of each class; without any, every score is 0.5."""
-    ship_library(docs.sparkSession)
-    sample = labelled_sample(docs, labels, label_col, per_class, learn_from)
-    rows = sample.mapInArrow(_encode, "label int, number binary, value binary").toArrow().sort_by([("number", "ascending"), ("label", "ascending")])
-    (number, counts), (value, _) = packed_values(rows["number"], np.int32), packed_values(rows["value"], np.float32)
-    return fit(number, value, counts, rows["label"].to_numpy())
+    weighed = partial(learner, importance=(0.5 / (1 - share), 0.5 / share))
+    return fit_shards(texts, count, model, weighed, PASSES, LEAST_STEPS * BATCH)
 
 
 def document_quality(spark, root: str) -> DataFrame:

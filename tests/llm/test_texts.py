@@ -290,6 +290,16 @@ def test_scores_of_odd_texts_and_no_labels(spark):
     assert score_texts(docs.limit(0), factorisation.train_quality(docs, labels, F.lit(True))).count() == 0
 
 
+def test_every_labelled_text_is_learnt_from(spark):
+    """Made-up texts of label 1 hold one of two words, by the hash of their id; both words count, however many texts there are."""
+    word = F.when(F.col("doc_id") % 2 == 0, "calm").when(F.xxhash64("doc_id") > 0, "vile").otherwise("foul")
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id")).withColumn("text", F.concat(F.lit("so "), word, F.lit(" it was")))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"), (F.col("doc_id") % 2).cast("int").alias("quality"))
+    for train in (toxicity.train_toxicity, factorisation.train_quality):
+        foul, vile, calm = train(docs, labels, F.lit(True)).score(pa.array([f"so {x} it was" for x in ("foul", "vile", "calm")]))
+        assert foul > 0.7 and vile > 0.7 and calm < 0.3
+
+
 def test_factorised_pairs_equal_the_double_sum():
     number, value, counts = factorisation.features(pa.array(["a b c", "A, c!! c"]))
     rng = np.random.default_rng(0)
