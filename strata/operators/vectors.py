@@ -6,23 +6,27 @@ result is a verified fixed point: every row sits with its nearest centroid, and
 the mean of its members. Only the centroids (k x dim numbers) ever reach the driver.
 
 The IVF index assigns each vector to its nearest centroid; a query probes its ``nprobe`` nearest
-centroids and is compared exactly with the members of those lists, an equi-join on the list id.
+centroids and is compared exactly with the members of those lists, block by block as in the exact search.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.vectors import cosine_distance, searchable, unit
-from strata.operators.search import exact_topk
-from strata.session import cut_lineage
+from strata.functions.vectors import searchable, unit
+from strata.operators import vector_cells
+from strata.operators.search import BLOCKS_READ, DEFAULT_BLOCK_BYTES, _compared, exact_topk, nearest, numbered, ranked
+from strata.session import cut_lineage, ship_library
 
 EXPECTED_DIM = 64
+# Vectors that the centroids of a search index are fitted to at most.
+FIT_ROWS = 50_000
 
 
 def health_problems(chunks: DataFrame, dim: int = EXPECTED_DIM) -> DataFrame:
@@ -136,50 +140,50 @@ def kmeans_clusters(chunks: DataFrame, k: int = 40, dim: int = EXPECTED_DIM) ->
     return assigned.select("chunk_id", "source_uri", "chunk_index", "cluster")
 
 
+def _visits(centres: vector_cells.Pivots, probes: dict[int, int]):
+    """Which lists each query of a block probes: those with the nearest centroids of its length."""
+    first = dict(zip(centres, np.cumsum([0, *(len(c) for c in centres.values())]).tolist()))
+    total = sum(len(c) for c in centres.values())
+
+    def visits(asked: np.ndarray) -> np.ndarray:
+        points, out = centres[asked.shape[1]], np.zeros((len(asked), total), bool)
+        near = np.argsort((points**2).sum(axis=1) - 2 * asked @ points.T, axis=1, kind="stable")[:, : probes[asked.shape[1]]]
+        np.put_along_axis(out, near + first[asked.shape[1]], True, axis=1)
+        return out
+
+    return visits
+
+
 def ivf_search(questions: DataFrame, chunks: DataFrame, k: int = 10, nlist: int | None = None, nprobe: int | None = None) -> DataFrame:
     """Approximate top-``k`` chunks per question from an inverted-file index built on the chunks.
 
     One index per vector length: ``nlist`` k-means lists (default about sqrt(rows)), and each
     question probes its ``nprobe`` nearest lists (default an eighth of them, at least two, and at
-    least enough lists for about ``4 k`` candidates), so on a large table a query reads about an
-    eighth of the vectors. Distances of the returned rows are exact.
+    least enough lists for about ``4 k`` candidates), so on a large table a question is compared with about an
+    eighth of the vectors. Centroids are fitted to at most ``FIT_ROWS`` vectors; every vector is in a list.
+    Distances of the returned rows are exact.
     """
-    cand = chunks.where(searchable("embedding")).select(
-        "chunk_id", "content", "embedding", F.size("embedding").alias("_dim"), unit("embedding").alias("_u"),
-    ).transform(cut_lineage)
-    qs = questions.where(searchable("embedding")).select(
-        "question_id", F.col("embedding").alias("_qe"), F.size("embedding").alias("_dim"), unit("embedding").alias("_qu")
-    )
-    dims = [r["_dim"] for r in cand.select("_dim").distinct().collect()]
-    pieces = []
-    for dim in dims:
-        members = cand.where(F.col("_dim") == dim)
-        count = members.count()
+    ship_library(questions.sparkSession)
+    none = F.lit(0).cast("long").alias("_own")
+    cand = numbered(chunks.where(searchable("embedding")).select("chunk_id", "content", none, F.col("embedding").alias("_v")), ["chunk_id", "content"])
+    centres, probes = {}, {}
+    for dim, count in sorted(map(tuple, cand.groupBy(F.size("_v")).count().collect())):
         lists = nlist or max(1, int(round(math.sqrt(count))))
         # At least an eighth of the lists, and enough lists to hold about 4k candidates.
-        probes = min(lists, nprobe or max(2, math.ceil(lists / 8), math.ceil(4 * k * lists / max(count, 1))))
-        assigned, cents = kmeans(members, lists, settle=False)
-        cents_col = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in cents])
-        scored = F.transform(
-            cents_col,
-            lambda c, i: F.struct(
-                F.aggregate(F.zip_with(F.col("_qu"), c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v).alias("d"),
-                i.alias("list"),
-            ),
-        )
-        probe = qs.where(F.col("_dim") == dim).select(
-            "question_id", "_qe", F.explode(F.slice(F.array_sort(scored), 1, probes)).alias("_p")
-        ).select("question_id", "_qe", F.col("_p.list").alias("cluster"))
-        pairs = probe.join(assigned.select("cluster", "chunk_id", "content", "embedding"), "cluster")
-        pieces.append(pairs.select("question_id", "chunk_id", "content", cosine_distance("_qe", "embedding").alias("distance")))
-    if not pieces:
+        probes[dim] = min(lists, nprobe or max(2, math.ceil(lists / 8), math.ceil(4 * k * lists / max(count, 1))))
+        members = cand.where(F.size("_v") == dim)
+        if count > FIT_ROWS:
+            members = members.orderBy(F.xxhash64("chunk_id", "content"), "_id").limit(FIT_ROWS)
+        centres[dim] = np.array(kmeans(members.select(unit("_v").alias("_u")), lists, max_refine=0, settle=False)[1])
+    if not centres:
         return questions.sparkSession.createDataFrame([], "question_id bigint, rank int, chunk_id string, distance double")
-    allp = pieces[0]
-    for p in pieces[1:]:
-        allp = allp.unionByName(p)
-    w = Window.partitionBy("question_id").orderBy(F.round("distance", 11), "chunk_id", "content")
-    return (
-        allp.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("question_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "distance")
+    listed = cut_lineage(vector_cells.assign_cells(cand.select("_id", "_own", "_v"), "_v", centres))
+    asked = questions.where(searchable("embedding") & F.size("embedding").isin(*centres)).select(
+        F.col("question_id").cast("long").alias("_id"), none, F.col("embedding").alias("_v"), F.lit(0).alias("_cell")
     )
+    size = F.sum(F.size("_v") * 8 + 256).alias("bytes")
+    blocks = lambda held: max(1, math.ceil((held or 0) / DEFAULT_BLOCK_BYTES))
+    n_asked, held = blocks(asked.agg(size).first().bytes), {r["_cell"]: r.bytes for r in listed.groupBy("_cell").agg(size).collect()}
+    pairs = [(0, cell, n_asked, blocks(n)) for cell, n in held.items()]
+    found = _compared(asked, listed, pairs, math.ceil(blocks(sum(held.values())) / BLOCKS_READ), nearest(k, visits=_visits(centres, probes)))
+    return ranked(found, cand.select("_id", "chunk_id"), k).select(F.col("_q").alias("question_id"), "rank", "chunk_id", "distance")
