@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import labelled_texts, score_texts
+from strata.llm.labelled import known_labels, score_texts
 from strata.llm.training import fit_shards, in_shards
-from strata.llm.words import slices, token_hashes, tokens, word_hashes
+from strata.llm.words import token_hashes, tokens, word_hashes
 from strata.session import ship_library
 from strata.sources.tables import read_table
 
@@ -145,9 +145,13 @@ def learner(model: FactorisationMachine, seed: int, importance: tuple[float, flo
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, label_col: str = "quality") -> FactorisationMachine:
-    """Fit on every labelled text, both classes weighing the same; without any, every score is 0.5."""
+    """Fit on every labelled text, both classes weighing the same; without any, every score is 0.5.
+
+    ``learn_from`` is a condition on ``doc_id``.
+    """
     ship_library(docs.sparkSession)
-    texts, count, share = in_shards(labelled_texts(docs, labels, label_col, learn_from))
+    known = docs.where(learn_from).select(F.col("doc_id").alias("_id"), "text")
+    texts, count, share = in_shards(known, known_labels(labels, label_col, learn_from))
     size = BUCKETS + BINS * 14
     factor = np.random.default_rng(7).normal(0, 0.01, (size, RANK)).astype(np.float32)
     model = FactorisationMachine(np.zeros(1), np.zeros(size, np.float32), factor)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import factorisation, html_blocks, licenses, mixing, packing, toxicity, warc
+from strata.llm import factorisation, html_blocks, licenses, mixing, packing, toxicity, training, warc
 from strata.llm.block_labeller import extract_main_text
 from strata.llm.labelled import score_texts
 from strata.llm.spans import word_count
@@ -300,6 +300,41 @@ def test_every_labelled_text_is_learnt_from(spark):
         assert foul > 0.7 and vile > 0.7 and calm < 0.3
 
 
+def test_labelled_texts_are_stored_compressed_and_in_few_tasks(spark, monkeypatch):
+    """A hundred shards return their steps from a few tasks, and slices of a shard do not depend on where batches end."""
+    monkeypatch.setattr(training, "SHARD_TEXTS", 20)
+    monkeypatch.setattr(training, "SLICE_BYTES", 3000)
+    docs = spark.range(4000).select(F.col("id").alias("_id"), F.expr("repeat(concat('word ', id, ' '), 40)").alias("text"))
+    labels = spark.range(0, 4000, 2).select(F.col("id").alias("_id"), (F.col("id") % 4 / 2).cast("int").alias("label"))
+    stored, count, share = training.in_shards(docs, labels)
+    assert (count, share) == (2000, 0.5) and stored.rdd.getNumPartitions() <= max(4, spark.sparkContext.defaultParallelism)
+    table = stored.toArrow()
+    whole, cut = ([(s, t.to_pylist(), list(n)) for s, t, n in training.read_slices(table.to_batches(size))] for size in (None, 7))
+    assert whole == cut and len({s for s, _, _ in whole}) > 90
+    got = {text: label for _, texts, known in whole for text, label in zip(texts, known)}
+    assert got == {f"word {i} " * 40: i % 4 // 2 for i in range(0, 4000, 2)}
+    assert sum(map(len, table["packed"].to_pylist())) < 0.3 * sum(map(len, got))
+
+
+def test_steps_are_averaged_over_shards_in_whatever_tasks(spark, monkeypatch):
+    monkeypatch.setattr(training, "SHARD_TEXTS", 50)
+    docs = spark.range(3000).select(F.col("id").alias("_id"), F.lit("some text").alias("text"))
+    labels = docs.select("_id", (F.col("_id") % 2).cast("int").alias("label"))
+    stored, count, _ = training.in_shards(docs, labels)
+    model = factorisation.FactorisationMachine(np.zeros(1), np.zeros(4, np.float32), np.zeros((4, 1), np.float32))
+
+    def learner(mine, seed):
+        def learn(texts, label, rounds):
+            mine.bias += len(texts)
+            mine.weight[2] = 5
+
+        return learn
+
+    fits = [training.fit_shards(texts, count, model, learner, 1, 1) for texts in (stored, stored.coalesce(1))]
+    assert [fit.bias[0] for fit in fits] == [pytest.approx(3000 / 60)] * 2
+    assert all(list(fit.weight) == [0, 0, 5, 0] for fit in fits)
+
+
 def test_factorised_pairs_equal_the_double_sum():
     number, value, counts = factorisation.features(pa.array(["a b c", "A, c!! c"]))
     rng = np.random.default_rng(0)
